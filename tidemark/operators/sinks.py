@@ -44,9 +44,8 @@ def write_days(rows: DataFrame, lake: str, days=None, rebalance: bool = True) ->
     during the write itself (a set union, so a retried task cannot inflate it).
     """
     obs = Observation("written_days")
-    out = rows.observe(obs, F.collect_set("extract_date").alias("days"))
-    if rebalance:
-        out = out.hint("rebalance", "extract_date")
+    out = rows.hint("rebalance", "extract_date") if rebalance else rows
+    out = out.observe(obs, F.collect_set("extract_date").alias("days"))
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)

@@ -17,6 +17,7 @@ scan to the Parquet writer on the executors.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -167,6 +168,32 @@ def land_batch(spark: SparkSession, spec: TableSpec, tables: Tables, lake: str,
     return batch
 
 
+def days_with_rows(spec: TableSpec, tables: Tables, first: dt.date, last: dt.date) -> list[dt.date]:
+    """Sorted distinct cursor days in a range: a scan of the cursor column only."""
+    source = tables.scan(spec.relation, spec.cursor, first, last)
+    rows = (days_slice(source.select(spec.cursor), spec.cursor, first, last)
+            .select(F.to_date(spec.cursor).alias("d")).distinct().collect())
+    return sorted(dates.as_date(r[0]) for r in rows)
+
+
+def lake_days(spark: SparkSession, lake: str, first: dt.date, last: dt.date) -> list[dt.date]:
+    """Sorted day partitions present in a lake within a range (partition values only)."""
+    try:
+        rows = (spark.read.option("basePath", lake).parquet(lake)
+                .where((F.col("extract_date") >= F.lit(first)) & (F.col("extract_date") <= F.lit(last)))
+                .select("extract_date").distinct().collect())
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+    return sorted(dates.as_date(r[0]) for r in rows)
+
+
+def _any_between(sorted_days: list[dt.date], first: dt.date, last: dt.date) -> bool:
+    i = bisect.bisect_left(sorted_days, first)
+    return i < len(sorted_days) and sorted_days[i] <= last
+
+
 def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, house: Lakehouse,
                         run_date, *, batch_days: int | None = None, template: bool = False,
                         drop_last_second: bool = False, use_historic: bool = False,
@@ -176,6 +203,12 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
     Raises on read or write failure; the watermark then stays at the last
     committed batch. A run with nothing pending reads and writes nothing.
     ``stop_after_batches`` ends the run early (the rest waits for the next run).
+
+    When the range is cut into several cursor-mode batches, one scan of the
+    cursor column first finds the days that hold rows. Batches without rows
+    then cost no scan or write: stale partitions they cover are cleared, and
+    their watermark is committed together with the next batch that lands rows
+    (or at the end), since an empty batch has nothing to lose on a restart.
     """
     run_date = dates.as_date(run_date)
     state = house.state(spark)
@@ -189,13 +222,29 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
             return run
     if template and batch_days is None:
         batch_days = 31
-    for i, batch in enumerate(plan_batches(watermark, run_date, batch_days)):
-        if stop_after_batches is not None and i >= stop_after_batches:
-            break
-        land_batch(spark, spec, tables, lake, batch, template, drop_last_second)
-        state.commit([(spec.source, spec.table_name, batch.last)])
+    batches = plan_batches(watermark, run_date, batch_days)
+    if stop_after_batches is not None:
+        batches = batches[:stop_after_batches]
+    data_days = present = None
+    if len(batches) > 1 and not template:
+        data_days = days_with_rows(spec, tables, batches[0].first, batches[-1].last)
+        present = lake_days(spark, lake, batches[0].first, batches[-1].last)
+    uncommitted = None
+    for batch in batches:
+        if data_days is None or _any_between(data_days, batch.first, batch.last):
+            land_batch(spark, spec, tables, lake, batch, template, drop_last_second)
+            state.commit([(spec.source, spec.table_name, batch.last)])
+            uncommitted = None
+        else:
+            if _any_between(present, batch.first, batch.last):
+                stale = [d for d in present if batch.first <= d <= batch.last]
+                sinks.clear_days(tables.scan(spec.relation, spec.cursor, batch.first, batch.last),
+                                 lake, stale)
+            uncommitted = batch.last
         run.batches.append(batch)
         run.watermark_after = batch.last
+    if uncommitted is not None:
+        state.commit([(spec.source, spec.table_name, uncommitted)])
     if run.watermark_after is None:
         run.watermark_after = run.watermark_before
     return run
@@ -270,3 +319,29 @@ def backfill_report(spark: SparkSession, run: TableRun) -> DataFrame:
     rows = [(i + 1, b.first, b.last, b.row_count, b.last) for i, b in enumerate(run.batches)]
     return spark.createDataFrame(
         rows, "batch_no int, first_day date, last_day date, row_count bigint, watermark_after date")
+
+
+def late_days(df: DataFrame, cursor: str, arrived: str, load_hour: int, first, last) -> DataFrame:
+    """Days in a range holding a row that arrived after that day's daily run (``d + 1 day + load_hour``)."""
+    lo, hi = dates.as_date(first), dates.as_date(last)
+    run_at = F.to_timestamp_ntz(F.date_add(F.to_date(cursor), 1)) + F.make_interval(hours=F.lit(load_hour))
+    return (days_slice(df, cursor, lo, hi).where(F.col(arrived) >= run_at)
+            .select(F.to_date(cursor).alias("extract_date")).distinct())
+
+
+def recover_late_days(spark: SparkSession, spec: TableSpec, tables: Tables, lake: str, arrived: str,
+                      load_hour: int, first, last) -> DataFrame:
+    """Replay exactly the days whose lake copy missed late rows; the watermark is untouched.
+
+    Output: extract_date, rows_before (lake rows before the replay),
+    rows_after (rows the day holds after it).
+    """
+    source = tables.table(spec.relation)
+    days = sorted(dates.as_date(r[0]) for r in
+                  late_days(source, spec.cursor, arrived, load_hour, first, last).collect())
+    schema = "extract_date date, rows_before bigint, rows_after bigint"
+    if not days:
+        return spark.createDataFrame([], schema)
+    before = day_counts(spark, lake, days[0], days[-1])
+    after = replay_days(spark, spec, tables, lake, days)
+    return spark.createDataFrame([(d, before.get(d, 0), after.get(d, 0)) for d in days], schema)
