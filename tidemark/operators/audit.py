@@ -93,9 +93,23 @@ def out_of_range_cursors(named: dict[str, tuple[DataFrame, str]], run_date,
             .groupBy("table_name", c.alias("cursor_value")).agg(F.count(F.lit(1)).alias("row_count")))
 
 
+# JSON rendering that keeps every value exact: nulls are written and
+# timestamps keep their microseconds.
+EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def row_json(df: DataFrame) -> F.Column:
+    """The whole row as JSON text, nulls and microseconds included."""
+    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_JSON)
+
+
 def row_fingerprint(df: DataFrame) -> F.Column:
     """A 256-bit digest of the whole row; nulls are encoded distinctly from any value."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(row_json(df), 256)
 
 
 def duplicate_rows(named: dict[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -123,7 +137,7 @@ def null_cursor_rows(named: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
         parts.append(df.where(F.col(cursor).isNull()).select(
             F.lit(source).alias("source"), F.lit(table_name).alias("table_name"),
             F.col(first).cast("bigint").alias("row_key"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
+            row_json(df).alias("row_json"),
         ))
     return union_all(parts)
 
