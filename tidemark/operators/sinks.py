@@ -31,12 +31,15 @@ def check_payload(df: DataFrame) -> None:
         raise PartitionColumnClash(f"payload columns clash with partition columns: {clash}")
 
 
-def write_days(rows: DataFrame, lake: str, days=None, rebalance: bool = True) -> set[dt.date]:
+def write_days(rows: DataFrame, lake: str, days=None, rebalance: bool = True,
+               present: list[dt.date] | None = None) -> set[dt.date]:
     """Write rows that already carry the partition columns; return the days that got rows.
 
     ``days`` names the days this write is responsible for: a list of dates or
     a ``(first, last)`` range. Those that receive no rows but already exist in
     the lake are cleared, so a day that became empty keeps no stale rows.
+    ``present`` (the lake's existing days, when the caller already listed
+    them) saves listing the lake again.
 
     The ``rebalance`` hint lets adaptive execution split a heavy day over
     several files and merge light days, instead of every input split writing a
@@ -51,8 +54,17 @@ def write_days(rows: DataFrame, lake: str, days=None, rebalance: bool = True) ->
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(lake))
     written = {as_date(d) for d in (obs.get.get("days") or [])}
-    if days:
+    if days and present is None:
         clear_days(rows, lake, days, keep=written)
+    elif days and present:
+        if isinstance(days, tuple) and len(days) == 2:
+            first, last = as_date(days[0]), as_date(days[1])
+            stale = [d for d in present if first <= d <= last and d not in written]
+        else:
+            wanted = {as_date(d) for d in days}
+            stale = [d for d in present if d in wanted and d not in written]
+        if stale:
+            clear_days(rows, lake, stale)
     return written
 
 

@@ -79,13 +79,16 @@ class StateStore:
 
     def commit(self, entries) -> None:
         """Append ``(source, table_name, date)`` entries, one folder per table."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         for source, table_name, day in entries:
             if day is None:
                 continue
-            row = [(source, table_name, as_date(day), now)]
-            (self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(self._path(source, table_name)))
+            row = self.spark.range(1).select(
+                F.lit(source).alias("source"),
+                F.lit(table_name).alias("table_name"),
+                F.lit(as_date(day)).alias("last_processed_date"),
+                F.current_timestamp().alias("committed_at"),
+            )
+            row.write.mode("append").parquet(self._path(source, table_name))
 
     def commit_frame(self, state: DataFrame) -> None:
         """Append every row of a state frame (small control data)."""

@@ -160,10 +160,14 @@ def day_counts(spark: SparkSession, lake: str, first: dt.date, last: dt.date) ->
 
 
 def land_batch(spark: SparkSession, spec: TableSpec, tables: Tables, lake: str, batch: Batch,
-               template: bool = False, drop_last_second: bool = False) -> Batch:
-    """Write one batch of days (replacing them) and record the rows each day got."""
+               template: bool = False, drop_last_second: bool = False,
+               present: list[dt.date] | None = None) -> Batch:
+    """Write one batch of days (replacing them) and record the rows each day got.
+
+    ``present`` lists the lake's existing days when the caller knows them.
+    """
     rows = batch_rows(spec, tables, batch, template, drop_last_second)
-    sinks.write_days(rows, lake, days=(batch.first, batch.last))
+    sinks.write_days(rows, lake, days=(batch.first, batch.last), present=present)
     batch.counts = day_counts(spark, lake, batch.first, batch.last)
     return batch
 
@@ -225,14 +229,17 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
     batches = plan_batches(watermark, run_date, batch_days)
     if stop_after_batches is not None:
         batches = batches[:stop_after_batches]
-    data_days = present = None
+    if not batches:
+        run.watermark_after = run.watermark_before
+        return run
+    present = lake_days(spark, lake, batches[0].first, batches[-1].last)
+    data_days = None
     if len(batches) > 1 and not template:
         data_days = days_with_rows(spec, tables, batches[0].first, batches[-1].last)
-        present = lake_days(spark, lake, batches[0].first, batches[-1].last)
     uncommitted = None
     for batch in batches:
         if data_days is None or _any_between(data_days, batch.first, batch.last):
-            land_batch(spark, spec, tables, lake, batch, template, drop_last_second)
+            land_batch(spark, spec, tables, lake, batch, template, drop_last_second, present)
             state.commit([(spec.source, spec.table_name, batch.last)])
             uncommitted = None
         else:
