@@ -86,24 +86,25 @@ def missed_versions(df: DataFrame, key: str, version: str, cursor: str, arrived:
     arrivals at the same instant, since visibility is strict), so no pairs of
     versions are ever formed.
     """
-    versions = df.select(key, version, cursor, arrived).distinct()
-    arrivals = versions.select(
-        key, F.col(arrived).cast("timestamp_ntz").alias("_t"), F.lit(1).alias("_kind"),
-        F.col(version).alias("_arrived_version"),
-        F.lit(None).cast(df.schema[version].dataType).alias("_probe"),
-        F.lit(None).cast(T.TimestampNTZType()).alias("_cursor"),
-    )
+    vtype = df.schema[version].dataType
     read_at = (F.to_timestamp_ntz(F.date_add(F.to_date(cursor), 1))
                + F.make_interval(hours=F.lit(load_hour)))
-    probes = versions.where(F.col(cursor).isNotNull()).select(
-        key, read_at.alias("_t"), F.lit(0).alias("_kind"),
-        F.lit(None).cast(df.schema[version].dataType).alias("_arrived_version"),
-        F.col(version).alias("_probe"),
-        F.col(cursor).cast("timestamp_ntz").alias("_cursor"),
-    )
+    arrival = F.struct(
+        F.col(arrived).cast("timestamp_ntz").alias("_t"), F.lit(1).alias("_kind"),
+        F.col(version).alias("_arrived_version"), F.lit(None).cast(vtype).alias("_probe"),
+        F.lit(None).cast(T.TimestampNTZType()).alias("_cursor"))
+    probe = F.struct(
+        read_at.alias("_t"), F.lit(0).alias("_kind"),
+        F.lit(None).cast(vtype).alias("_arrived_version"), F.col(version).alias("_probe"),
+        F.col(cursor).cast("timestamp_ntz").alias("_cursor"))
+    # One pass over the rows yields both an arrival and (for rows with a
+    # cursor) a read probe; repeated rows only repeat events, which the running
+    # max and the final distinct absorb, so no separate de-duplication shuffle.
+    events = (df.select(key, F.explode(F.array(arrival, probe)).alias("_e"))
+              .select(key, "_e.*").where(F.col("_t").isNotNull()))
     w = (Window.partitionBy(key).orderBy("_t", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = arrivals.unionByName(probes).withColumn("_visible", F.max("_arrived_version").over(w))
+    seen = events.withColumn("_visible", F.max("_arrived_version").over(w))
     checked = seen.where(F.col("_kind") == 0).select(
         key, F.col("_probe").alias(version), F.col("_cursor").alias(cursor), "_visible")
     missed = checked.where(F.col("_visible").isNull() | (F.col("_visible") != F.col(version)))
