@@ -106,11 +106,12 @@ def seed_date(spec: TableSpec, tables: Tables, use_historic: bool = False) -> dt
         return dates.as_date(spec.historic_date) - dt.timedelta(days=1)
     if spec.min_date_query:
         row = tables.sql(spec.min_date_query).first()
+        value = None if row is None else row[0]
     else:
-        row = tables.table(spec.relation).agg(F.min(spec.cursor)).first()
-    if row is None or row[0] is None:
+        value = tables.min_cursor(spec.relation, spec.cursor)
+    if value is None:
         return None
-    return dates.as_date(row[0]) - dt.timedelta(days=1)
+    return dates.as_date(value) - dt.timedelta(days=1)
 
 
 def plan_batches(watermark: dt.date, run_date: dt.date, batch_days: int | None) -> list[Batch]:

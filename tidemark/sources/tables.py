@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources import jdbc
 from tidemark.sources.config import SourceSpec
@@ -35,6 +36,10 @@ class Tables:
             self.table(name).createOrReplaceTempView(name)
         return self.spark.sql(text)
 
+    def min_cursor(self, relation: str, cursor: str):
+        """The smallest non-null cursor value of a relation, or None."""
+        return self.table(relation).agg(F.min(cursor)).first()[0]
+
     def scan(self, relation: str, cursor: str, first, last) -> DataFrame:
         """The relation, read for a cursor range of days.
 
@@ -88,6 +93,10 @@ class JdbcTables(Tables):
     def sql(self, text: str) -> DataFrame:
         return jdbc.read_query(self.spark, self.options, text)
 
+    def min_cursor(self, relation, cursor):
+        """Computed by the database: Spark's JDBC reader does not push aggregates down."""
+        return self.sql(f"SELECT MIN({cursor}) AS MIN_CURSOR FROM {relation}").first()[0]
+
     def scan(self, relation, cursor, first, last):
         preds = jdbc.day_predicates(jdbc.dialect(self.source.database_type), cursor, first, last,
                                     self.max_partitions)
