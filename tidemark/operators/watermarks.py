@@ -58,10 +58,10 @@ class StateStore:
     def _path(self, source: str, table_name: str) -> str:
         return f"{self.root}/{source}/{table_name}"
 
-    def _commits(self) -> DataFrame:
+    def _commits(self, path: str | None = None) -> DataFrame:
         try:
             return (self.spark.read.schema(_COMMIT_SCHEMA)
-                    .option("recursiveFileLookup", "true").parquet(self.root))
+                    .option("recursiveFileLookup", "true").parquet(path or self.root))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
@@ -72,7 +72,7 @@ class StateStore:
         return self._commits().groupBy(*KEYS).agg(F.max("last_processed_date").alias("last_processed_date"))
 
     def current(self, source: str, table_name: str) -> dt.date | None:
-        rows = (self._commits()
+        rows = (self._commits(self._path(source, table_name))
                 .where((F.col("source") == source) & (F.col("table_name") == table_name))
                 .agg(F.max("last_processed_date")).collect())
         return rows[0][0] if rows else None
