@@ -93,18 +93,19 @@ def out_of_range_cursors(named: dict[str, tuple[DataFrame, str]], run_date,
             .groupBy("table_name", c.alias("cursor_value")).agg(F.count(F.lit(1)).alias("row_count")))
 
 
-# JSON rendering that keeps every value exact: nulls are written and
-# timestamps keep their microseconds.
-EXACT_JSON = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-
 def row_json(df: DataFrame) -> F.Column:
-    """The whole row as JSON text, nulls and microseconds included."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_JSON)
+    """The whole row as JSON text with nulls written out.
+
+    Timestamps are rendered as their SQL text (``yyyy-MM-dd HH:mm:ss`` with
+    the fraction kept to the microsecond), so no precision is lost.
+    """
+    fields = []
+    for f in df.schema.fields:
+        col = F.col(f.name)
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            col = col.cast("string")
+        fields.append(col.alias(f.name))
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def row_fingerprint(df: DataFrame) -> F.Column:
@@ -179,7 +180,7 @@ def approx_distinct_per_day(df: DataFrame, cursor: str, key: str, lg_k: int = 14
 def lag_quantiles(df: DataFrame, cursor: str, arrived: str,
                   probabilities=(0.5, 0.95, 0.99), accuracy: int = 10000) -> DataFrame:
     """Per cursor day: exact row count and approximate quantiles of ``arrived - cursor`` in seconds."""
-    lag = (F.unix_micros(F.col(arrived).cast("timestamp")) - F.unix_micros(F.col(cursor).cast("timestamp"))) / 1e6
+    lag = F.timestamp_diff("MICROSECOND", F.col(cursor), F.col(arrived)) / 1e6
     q = F.percentile_approx(lag, list(probabilities), accuracy)
     return (df.where(F.col(cursor).isNotNull())
             .groupBy(F.to_date(cursor).alias("extract_date"))
@@ -208,7 +209,7 @@ def late_rows(df: DataFrame, cursor: str, arrived: str, load_hour: int, keys: li
     """
     run_at = F.to_timestamp_ntz(F.date_add(F.to_date(cursor), 1)) + F.make_interval(hours=F.lit(load_hour))
     late = df.where(F.col(cursor).isNotNull()).withColumn("_run_at", run_at).where(F.col(arrived) >= F.col("_run_at"))
-    hours = (F.unix_micros(F.col(arrived).cast("timestamp")) - F.unix_micros(F.col("_run_at").cast("timestamp"))) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", F.col("_run_at"), F.col(arrived)) / 3.6e9
     return late.select(*keys, F.to_date(cursor).alias("extract_date"), arrived, hours.alias("lateness_hours"))
 
 

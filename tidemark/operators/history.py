@@ -55,7 +55,10 @@ def validity_intervals(df: DataFrame, key: str, seq: str, time_col: str, value_c
     Rows with a null time are ignored and exact repeats count once. Output:
     key, seq, value, valid_from, valid_to (null for the latest change).
     """
-    changes = df.where(F.col(time_col).isNotNull()).select(key, seq, value_col, time_col).dropDuplicates([key, seq])
+    # Partitioning by the key once serves both the de-duplication and the
+    # window, so the rows cross the network a single time.
+    changes = (df.where(F.col(time_col).isNotNull()).select(key, seq, value_col, time_col)
+               .repartition(key).dropDuplicates([key, seq]))
     w = Window.partitionBy(key).orderBy(seq)
     return changes.select(
         key, seq, value_col,
