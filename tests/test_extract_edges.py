@@ -200,3 +200,12 @@ def test_batches_commit_in_order_and_resume(spark, edges):
     assert [(b.first, b.last) for b in rest.batches] == [(D(2024, 3, 1), D(2024, 3, 2))]
     assert house.state(spark).current("app", "edges") == D(2024, 3, 2)
     assert read_lake(spark, rest.lake).count() == 6
+
+
+def test_empty_last_days_still_advance_the_watermark(spark, edges):
+    house = _house(spark)
+    spec = TableSpec("app", "edges", "edges", "created_at")
+    run = extract.incremental_extract(spark, spec, FrameTables(spark, {"edges": edges}), house, D(2024, 3, 9))
+    counts = _counts(spark, run)
+    assert [counts[D(2024, 3, d)] for d in range(3, 9)] == [1, 0, 0, 0, 0, 0]
+    assert house.state(spark).current("app", "edges") == D(2024, 3, 8)

@@ -11,6 +11,7 @@ overwrite only touches partitions that receive rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def write_days(rows: DataFrame, lake: str, days=None, rebalance: bool = True,
     small file into every day it touches. The set of written days is observed
     during the write itself (a set union, so a retried task cannot inflate it).
     """
-    obs = Observation("written_days")
+    obs = Observation(f"written_days_{uuid.uuid4().hex}")
     out = rows.hint("rebalance", "extract_date") if rebalance else rows
     out = out.observe(obs, F.collect_set("extract_date").alias("days"))
     (out.write.mode("overwrite")
