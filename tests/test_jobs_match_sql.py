@@ -30,6 +30,10 @@ CASES = [
     (jobs.pending_days, expected.PENDING_DAYS),
     (jobs.backlog_report, expected.BACKLOG),
     (jobs.watermark_current, expected.CURRENT_STATE),
+    (jobs.watermark_import, expected.WATERMARK_VERSIONS),
+    (jobs.watermark_register_new, expected.LEGACY_STATE_REGISTERED),
+    (jobs.watermark_seed_fixed, expected.LEGACY_STATE_FROM_HISTORIC_DATES),
+    (jobs.config_load, expected.CONFIG_TABLES),
     (jobs.connection_options, expected.CONNECTION_OPTIONS),
     (jobs.templated_day_query, expected.CALL_TEMPLATE_DAYS),
     (jobs.attribute_key_profile, expected.ATTRIBUTE_KEYS),

@@ -300,3 +300,61 @@ SELECT source, database_type,
          WHEN 'oracle' THEN 'TO_DATE(''2024-02-29 00:00:00'', ''YYYY-MM-DD HH24:MI:SS'')'
          ELSE chr(39) || '2024-02-29 00:00:00' || chr(39) END AS day_literal
 FROM p"""
+
+WATERMARK_VERSIONS = """
+WITH d AS (SELECT *, json_valid(body) AS ok FROM watermark_docs),
+s AS (SELECT version_id, object_key, written_at, body, unnest(json_keys(body::JSON)) AS source FROM d WHERE ok),
+t AS (SELECT version_id, object_key, written_at, body, source,
+             unnest(json_keys(body::JSON -> source)) AS table_name FROM s)
+SELECT version_id, object_key, written_at, source, table_name,
+       try_cast(json_extract_string(body::JSON -> source -> table_name, '$.last_processed_date') AS DATE)
+         AS last_processed_date, true AS parsed
+FROM t
+UNION ALL
+SELECT version_id, object_key, written_at, NULL, NULL, NULL::DATE, false FROM d WHERE NOT ok"""
+
+LEGACY_STATE_REGISTERED = f"""
+WITH s AS ({CURRENT_STATE}),
+seeds(source, table_name, last_processed_date) AS (
+  SELECT 'telephony', 'call_logs', (SELECT min(updated_at)::DATE - 1 FROM call_logs)
+  UNION ALL SELECT 'ordering', 'work_orders', (SELECT min(created_at)::DATE - 1 FROM work_orders)
+  UNION ALL SELECT 'ordering', 'order_status', (SELECT min(updated_at)::DATE - 1 FROM order_status)
+  UNION ALL SELECT 'backoffice', 'case_updates', (SELECT min(updated_at)::DATE - 1 FROM case_updates)
+  UNION ALL SELECT 'backoffice', 'departments', (SELECT min(updated_at)::DATE - 1 FROM departments)
+  UNION ALL SELECT 'frontoffice', 'case_updates_fo', (SELECT min(updated_at)::DATE - 1 FROM case_updates)
+  UNION ALL SELECT 'frontoffice', 'departments', (SELECT min(updated_at)::DATE - 1 FROM departments))
+SELECT * FROM s
+UNION ALL
+SELECT * FROM seeds WHERE last_processed_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.source = seeds.source AND s.table_name = seeds.table_name)"""
+
+LEGACY_STATE_FROM_HISTORIC_DATES = f"""
+WITH s AS ({CURRENT_STATE}),
+c AS (SELECT body::JSON -> 'sources' AS src FROM source_configs WHERE config_name = 'prod_legacy'),
+k AS (SELECT src, unnest(json_keys(src)) AS source FROM c),
+t AS (SELECT source, src -> source ->> 'historic_date' AS historic,
+             unnest(json_keys(src -> source -> 'table_queries')) AS table_name FROM k)
+SELECT * FROM s
+UNION ALL
+SELECT source, table_name, historic::DATE - 1 AS last_processed_date FROM t
+WHERE historic IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.source = t.source AND s.table_name = t.table_name)"""
+
+CONFIG_TABLES = """
+WITH c AS (SELECT config_name, body,
+                  CASE WHEN json_valid(body) THEN json_exists(body, '$.sources') ELSE false END AS ok
+           FROM source_configs),
+s AS (SELECT config_name, body::JSON -> 'sources' AS src, unnest(json_keys(body::JSON -> 'sources')) AS source
+      FROM c WHERE ok),
+t AS (SELECT config_name, source, src -> source AS spec,
+             unnest(json_keys(src -> source -> 'table_queries')) AS table_name FROM s),
+q AS (SELECT *, spec -> 'table_queries' -> table_name AS entry FROM t)
+SELECT config_name, source, table_name, spec ->> 'database_type' AS database_type,
+       CASE WHEN json_type(entry) = 'OBJECT' THEN entry ->> 'data_query' ELSE entry ->> '$' END AS data_query,
+       CASE WHEN json_type(entry) = 'OBJECT' THEN entry ->> 'min_date_query' END AS min_date_query,
+       spec ->> 'schedule_time' AS schedule_time,
+       try_cast(spec ->> 'historic_date' AS DATE) AS historic_date,
+       coalesce(spec ->> 'database_type' IN ('mssql', 'postgresql', 'oracle'), false) AS valid
+FROM q
+UNION ALL
+SELECT config_name, NULL, NULL, NULL, NULL, NULL, NULL, NULL::DATE, false FROM c WHERE NOT ok"""
