@@ -35,7 +35,11 @@ def read_configs(spark: SparkSession, path: str) -> DataFrame:
 def run_config(spark: SparkSession, configs: DataFrame, config_name: str, lake_root: str, run_date,
                tables_dir: str | None = None, user: str | None = None, password: str | None = None,
                batch_days: int | None = None, template: bool = False, parallelism: int = 4):
-    """Run every valid table of one config document; return the runs of all tables."""
+    """Run every valid table of one config document; return the runs of all tables.
+
+    A table without state starts the day after its source's ``historic_date``
+    when the document gives one, else after its earliest cursor date.
+    """
     sources = cfg.load_sources(configs, config_name)
     house = extract.Lakehouse(lake_root)
     providers = {}
@@ -49,7 +53,7 @@ def run_config(spark: SparkSession, configs: DataFrame, config_name: str, lake_r
         specs = [cfg.TableSpec(t.source, t.table_name, t.relation, t.cursor, None, t.min_date_query,
                                t.historic_date, t.database_type) for t in specs]
     return extract.extract_many(spark, specs, lambda s: providers[s.source], house, run_date,
-                                parallelism=parallelism, raise_errors=False,
+                                parallelism=parallelism, raise_errors=False, use_historic=True,
                                 batch_days=batch_days, template=template)
 
 
