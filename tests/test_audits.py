@@ -117,3 +117,15 @@ def test_config_load_quarantines_bad_documents(spark, sf):
     legacy = [r for r in by_config["prod_legacy"]]
     assert all(r.min_date_query is None and r.historic_date is not None for r in legacy)
     assert any(r.schedule_time is None for r in by_config["staging_no_schedule"])
+
+
+def test_lake_file_profile_accounts_for_every_row(spark, sf):
+    rows = jobs.lake_file_profile(spark, sf).collect()
+    total = duck(sf).execute("SELECT count(*) FROM call_logs WHERE updated_at IS NOT NULL").fetchone()[0]
+    assert sum(r.row_count for r in rows) == total
+    assert all(r.files >= 1 and r.smallest_file <= r.largest_file <= r.bytes for r in rows)
+
+
+def test_watermark_history_only_moves_forward(spark, sf):
+    dates = [r.last_processed_date for r in jobs.watermark_history(spark, sf).collect()]
+    assert dates == sorted(dates) and dates[-1].isoformat() == "2024-06-30"

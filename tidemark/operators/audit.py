@@ -318,3 +318,24 @@ def max_cursor_before(named: dict[tuple[str, str], tuple[DataFrame, str]], run_d
         for (s, t), (df, cursor) in named.items()
     ])
 
+
+
+def lake_file_profile(spark, lake: str) -> DataFrame:
+    """Per landed day: data files, bytes and rows, to spot days written as many small files.
+
+    File sizes come from the file listing (no data is read); rows come from
+    the Parquet footers through an ordinary count of the day partitions.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(lake).select("path", "length"))
+    per_file = files.select(
+        F.to_date(F.regexp_extract("path", r"extract_date=(\d{4}-\d{2}-\d{2})", 1)).alias("extract_date"),
+        "length")
+    sizes = per_file.groupBy("extract_date").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"),
+        F.min("length").cast("bigint").alias("smallest_file"), F.max("length").cast("bigint").alias("largest_file"))
+    rows = spark.read.option("basePath", lake).parquet(lake).groupBy("extract_date").agg(
+        F.count(F.lit(1)).alias("row_count"))
+    return sizes.join(rows, "extract_date", "left").select(
+        "extract_date", "files", "bytes", "smallest_file", "largest_file",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))

@@ -71,6 +71,10 @@ class StateStore:
         """Current state: one row per table with its greatest committed date."""
         return self._commits().groupBy(*KEYS).agg(F.max("last_processed_date").alias("last_processed_date"))
 
+    def history(self) -> DataFrame:
+        """Every commit of every table: source, table_name, last_processed_date, committed_at."""
+        return self._commits()
+
     def current(self, source: str, table_name: str) -> dt.date | None:
         rows = (self._commits(self._path(source, table_name))
                 .where((F.col("source") == source) & (F.col("table_name") == table_name))

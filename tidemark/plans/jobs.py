@@ -441,3 +441,21 @@ def missed_versions_audit(spark: SparkSession, tables_dir: str, load_hour: int =
     """Call revisions a daily snapshot extract never landed, superseded or not yet visible."""
     df = _tables(spark, tables_dir).table("call_logs")
     return history.missed_versions(df, "call_id", "revision", "updated_at", "synced_at", load_hour)
+
+
+def lake_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land ``call_logs`` by day and report each day's files, bytes and rows."""
+    df = _tables(spark, tables_dir).table("call_logs")
+    lake = workspace(spark, "files") + "/call_logs"
+    sinks.land_days(df, "updated_at", lake)
+    return audit.lake_file_profile(spark, lake)
+
+
+def watermark_history(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, batch_days: int = 31) -> DataFrame:
+    """Backfill ``work_orders`` in batches and list every watermark commit it made, oldest first."""
+    house = extract.Lakehouse(workspace(spark, "history"))
+    extract.incremental_extract(spark, table_spec("work_orders"), _tables(spark, tables_dir), house,
+                                run_date, batch_days=batch_days)
+    return (house.state(spark).history()
+            .select("source", "table_name", "last_processed_date", "committed_at")
+            .orderBy("committed_at", "last_processed_date"))
