@@ -50,14 +50,16 @@ def test_duplicates_shuffle_digests_not_rows(spark, sf):
     assert "fp#" in first and "notes#" not in first
 
 
-def test_validity_intervals_shuffle_once(spark, sf):
+def test_copies_collapse_before_the_per_key_window(spark, sf):
     status = spark.read.parquet(f"{sf}/order_status.parquet")
     p = plan(history.validity_intervals(status, "order_id", "status_seq", "updated_at", "order_status"))
-    assert len(exchanges(p)) == 1
+    shuffles = exchanges(p)
+    assert len(shuffles) == 2 and shuffles[1].startswith("hashpartitioning(order_id")
+    assert p.index("partial_first(") < p.index(shuffles[0])
 
 
-def test_missed_versions_shuffle_once_before_the_small_distinct(spark, sf):
+def test_missed_versions_read_four_columns_and_dedupe_map_side(spark, sf):
     calls = spark.read.parquet(f"{sf}/call_logs.parquet")
     p = plan(history.missed_versions(calls, "call_id", "revision", "updated_at", "synced_at"))
     assert "ReadSchema: struct<call_id:bigint,revision:int,updated_at:timestamp_ntz,synced_at:timestamp_ntz>" in p
-    assert exchanges(p)[0].startswith("hashpartitioning(call_id")
+    assert any(x.startswith("hashpartitioning(call_id#") and "synced_at" not in x for x in exchanges(p))

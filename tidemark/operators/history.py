@@ -55,10 +55,10 @@ def validity_intervals(df: DataFrame, key: str, seq: str, time_col: str, value_c
     Rows with a null time are ignored and exact repeats count once. Output:
     key, seq, value, valid_from, valid_to (null for the latest change).
     """
-    # Partitioning by the key once serves both the de-duplication and the
-    # window, so the rows cross the network a single time.
+    # Copies collapse in a map-side partial aggregate before any shuffle, so a
+    # row repeated many times never lands whole in one task.
     changes = (df.where(F.col(time_col).isNotNull()).select(key, seq, value_col, time_col)
-               .repartition(key).dropDuplicates([key, seq]))
+               .dropDuplicates([key, seq]))
     w = Window.partitionBy(key).orderBy(seq)
     return changes.select(
         key, seq, value_col,
@@ -100,10 +100,11 @@ def missed_versions(df: DataFrame, key: str, version: str, cursor: str, arrived:
         read_at.alias("_t"), F.lit(0).alias("_kind"),
         F.lit(None).cast(vtype).alias("_arrived_version"), F.col(version).alias("_probe"),
         F.col(cursor).cast("timestamp_ntz").alias("_cursor"))
-    # One pass over the rows yields both an arrival and (for rows with a
-    # cursor) a read probe; repeated rows only repeat events, which the running
-    # max and the final distinct absorb, so no separate de-duplication shuffle.
-    events = (df.select(key, F.explode(F.array(arrival, probe)).alias("_e"))
+    # Exact copies collapse first in a map-side partial aggregate, so a row
+    # repeated many times never reaches the per-key window whole. Each
+    # remaining version then yields an arrival and (with a cursor) a read probe.
+    versions = df.select(key, version, cursor, arrived).distinct()
+    events = (versions.select(key, F.explode(F.array(arrival, probe)).alias("_e"))
               .select(key, "_e.*").where(F.col("_t").isNotNull()))
     w = (Window.partitionBy(key).orderBy("_t", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
