@@ -162,13 +162,15 @@ def day_counts(spark: SparkSession, lake: str, first: dt.date, last: dt.date) ->
 
 def land_batch(spark: SparkSession, spec: TableSpec, tables: Tables, lake: str, batch: Batch,
                template: bool = False, drop_last_second: bool = False,
-               present: list[dt.date] | None = None) -> Batch:
+               present: list[dt.date] | None = None, rebalance: bool = True) -> Batch:
     """Write one batch of days (replacing them) and record the rows each day got.
 
     ``present`` lists the lake's existing days when the caller knows them.
+    ``rebalance=False`` skips the shuffle before the write, for sources whose
+    splits already follow the cursor (each task then touches few days).
     """
     rows = batch_rows(spec, tables, batch, template, drop_last_second)
-    sinks.write_days(rows, lake, days=(batch.first, batch.last), present=present)
+    sinks.write_days(rows, lake, days=(batch.first, batch.last), present=present, rebalance=rebalance)
     batch.counts = day_counts(spark, lake, batch.first, batch.last)
     return batch
 
@@ -202,7 +204,7 @@ def _any_between(sorted_days: list[dt.date], first: dt.date, last: dt.date) -> b
 def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, house: Lakehouse,
                         run_date, *, batch_days: int | None = None, template: bool = False,
                         drop_last_second: bool = False, use_historic: bool = False,
-                        stop_after_batches: int | None = None) -> TableRun:
+                        stop_after_batches: int | None = None, rebalance: bool = True) -> TableRun:
     """Land every finished day after the table's watermark and advance it batch by batch.
 
     Raises on read or write failure; the watermark then stays at the last
@@ -240,7 +242,7 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
     uncommitted = None
     for batch in batches:
         if data_days is None or _any_between(data_days, batch.first, batch.last):
-            land_batch(spark, spec, tables, lake, batch, template, drop_last_second, present)
+            land_batch(spark, spec, tables, lake, batch, template, drop_last_second, present, rebalance)
             state.commit([(spec.source, spec.table_name, batch.last)])
             uncommitted = None
         else:
