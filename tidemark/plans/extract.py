@@ -213,9 +213,10 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
 
     When the range is cut into several cursor-mode batches, one scan of the
     cursor column first finds the days that hold rows. Batches without rows
-    then cost no scan or write: stale partitions they cover are cleared, and
-    their watermark is committed together with the next batch that lands rows
-    (or at the end), since an empty batch has nothing to lose on a restart.
+    then cost no scan or write: stale partitions they cover are cleared, and a
+    stretch of empty batches is committed once, before the next batch that
+    lands rows (or at the end), since an empty batch has nothing to lose on a
+    restart.
     """
     run_date = dates.as_date(run_date)
     state = house.state(spark)
@@ -242,6 +243,8 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
     uncommitted = None
     for batch in batches:
         if data_days is None or _any_between(data_days, batch.first, batch.last):
+            if uncommitted is not None:
+                state.commit([(spec.source, spec.table_name, uncommitted)])
             land_batch(spark, spec, tables, lake, batch, template, drop_last_second, present, rebalance)
             state.commit([(spec.source, spec.table_name, batch.last)])
             uncommitted = None
