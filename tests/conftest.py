@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -69,3 +71,11 @@ def assert_same_rows(df, sf_dir: str, sql: str):
     want = rows_of_sql(sf_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     assert got == want
+
+
+def formatted_plan(df) -> str:
+    """The formatted physical plan of a DataFrame, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

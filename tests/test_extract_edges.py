@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import formatted_plan
 from tidemark.operators import sinks, slices, watermarks
 from tidemark.plans import extract
 from tidemark.sources.config import TableSpec
@@ -62,9 +63,9 @@ def test_legacy_bound_drops_last_second(spark, edges):
 
 def test_range_filter_reaches_the_scan(spark, sf):
     df = spark.read.parquet(f"{sf}/call_logs.parquet")
-    plan = slices.rows_since_watermark(df, "updated_at", D(2024, 2, 9), D(2024, 2, 20))._jdf \
-        .queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "updated_at" in plan
+    plan = formatted_plan(slices.rows_since_watermark(df, "updated_at", D(2024, 2, 9), D(2024, 2, 20)))
+    assert "GreaterThanOrEqual(updated_at,2024-02-10T00:00)" in plan
+    assert "LessThan(updated_at,2024-02-20T00:00)" in plan
 
 
 @pytest.mark.parametrize("watermark,run_date,n", [

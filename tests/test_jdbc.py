@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import formatted_plan
 from tidemark.plans import extract
 from tidemark.sources import jdbc
 from tidemark.sources.config import SourceSpec, TableSpec
@@ -40,7 +41,7 @@ def test_cursor_range_is_pushed_and_split(derby):
     assert scan.rdd.getNumPartitions() == 5
     rows = scan.where((F.col("TS") >= F.lit("2024-01-10").cast("timestamp_ntz"))
                       & (F.col("TS") < F.lit("2024-01-20").cast("timestamp_ntz")))
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = formatted_plan(rows)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(TS" in plan
     assert rows.count() == 3351
 

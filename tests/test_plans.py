@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
 import re
 
+from conftest import formatted_plan
 from tidemark.operators import audit, history, slices
 
 
 def plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
+    return formatted_plan(df)
 
 
 def exchanges(p: str) -> list[str]:
