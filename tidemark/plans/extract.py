@@ -282,10 +282,11 @@ def manifest(spark: SparkSession, runs: list[TableRun]) -> DataFrame:
 
 
 def extract_many(spark: SparkSession, specs: list[TableSpec], tables_for, house: Lakehouse, run_date,
-                 *, parallelism: int = 4, raise_errors: bool = True, **options) -> list[TableRun]:
+                 *, parallelism: int | None = None, raise_errors: bool = True, **options) -> list[TableRun]:
     """Run ``incremental_extract`` for many tables, several at a time.
 
-    ``tables_for(spec)`` returns the provider of a table. A failing table does
+    ``tables_for(spec)`` returns the provider of a table; by default up to
+    eight tables run at once, each as its own Spark jobs. A failing table does
     not stop the others; after all finish, ``ExtractFailed`` is raised (when
     ``raise_errors``) and the failed table's watermark stays where it was.
     """
@@ -296,7 +297,8 @@ def extract_many(spark: SparkSession, specs: list[TableSpec], tables_for, house:
             return TableRun(spec.source, spec.table_name, house.lake(spec.source, spec.table_name),
                             error=err)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism or min(8, len(specs))
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         runs = list(pool.map(one, specs))
     if raise_errors and any(r.error is not None for r in runs):
         raise ExtractFailed(runs)
