@@ -50,7 +50,8 @@ def test_copies_collapse_before_the_per_key_window(spark, sf):
     status = spark.read.parquet(f"{sf}/order_status.parquet")
     p = plan(history.validity_intervals(status, "order_id", "status_seq", "updated_at", "order_status"))
     shuffles = exchanges(p)
-    assert len(shuffles) == 2 and shuffles[1].startswith("hashpartitioning(order_id")
+    assert shuffles[0].startswith("hashpartitioning(order_id") and "status_seq" in shuffles[0]
+    assert re.match(r"hashpartitioning\(order_id#\d+L, _range#", shuffles[1])
     assert p.index("partial_first(") < p.index(shuffles[0])
 
 

@@ -8,15 +8,18 @@ versions a daily snapshot extract could never see.
 Latest-per-key is computed with ``max_by`` over a struct of the row, an
 ordinary aggregate: each executor keeps one candidate per key before the
 shuffle, so only one row per key and partition crosses the network.
+Scans in time or sequence order per key (intervals, visibility) run per key
+and range of the ordering value, so no key is ever handled by one task alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import dates
+from tidemark.operators import ordered
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -49,22 +52,24 @@ def merge_latest(current: DataFrame, changes: DataFrame, key: str, version: str)
             .select(*[F.col("_row").getField(c).alias(c) for c in cols]))
 
 
-def validity_intervals(df: DataFrame, key: str, seq: str, time_col: str, value_col: str) -> DataFrame:
+def validity_intervals(df: DataFrame, key: str, seq: str, time_col: str, value_col: str,
+                       seqs_per_range: int = 1 << 16) -> DataFrame:
     """Each change valid from its time until the next change of the same key.
 
     Rows with a null time are ignored and exact repeats count once. Output:
     key, seq, value, valid_from, valid_to (null for the latest change).
+
+    ``seq`` is integral; a key's changes are ordered in ranges of
+    ``seqs_per_range`` sequence numbers, so one task holds at most that many
+    changes of a key however many the key has.
     """
     # Copies collapse in a map-side partial aggregate before any shuffle, so a
     # row repeated many times never lands whole in one task.
-    changes = (df.where(F.col(time_col).isNotNull()).select(key, seq, value_col, time_col)
-               .dropDuplicates([key, seq]))
-    w = Window.partitionBy(key).orderBy(seq)
-    return changes.select(
-        key, seq, value_col,
-        F.col(time_col).alias("valid_from"),
-        F.lead(time_col).over(w).alias("valid_to"),
-    )
+    timed = df.where(F.col(time_col).isNotNull()).select(key, seq, value_col, time_col)
+    changes = timed.dropDuplicates([key, seq])
+    ranges = ordered.fixed_ranges(F.col(seq), seqs_per_range)
+    nexts = ordered.lead_by_key(changes, key, [seq], time_col, ranges, "valid_to", with_copies=timed)
+    return nexts.select(key, seq, value_col, F.col(time_col).alias("valid_from"), "valid_to")
 
 
 def latest_flagged(df: DataFrame, key: str, seq: str, flag: str, keep: list[str]) -> DataFrame:
@@ -75,7 +80,7 @@ def latest_flagged(df: DataFrame, key: str, seq: str, flag: str, keep: list[str]
 
 
 def missed_versions(df: DataFrame, key: str, version: str, cursor: str, arrived: str,
-                    load_hour: int = 9) -> DataFrame:
+                    load_hour: int = 9, range_minutes: int = 60) -> DataFrame:
     """Versions a daily snapshot extract never lands.
 
     Day ``d`` is read at ``R = d + 1 day + load_hour`` from the table as then
@@ -87,7 +92,9 @@ def missed_versions(df: DataFrame, key: str, version: str, cursor: str, arrived:
     The visible version at each read time is an as-of lookup done with one
     window per key over arrivals and reads in time order (reads sort before
     arrivals at the same instant, since visibility is strict), so no pairs of
-    versions are ever formed.
+    versions are ever formed. The scan runs per key and ``range_minutes`` span
+    of time, with the maximum carried across spans, so a key with very many
+    versions is spread over many tasks.
     """
     vtype = df.schema[version].dataType
     read_at = (F.to_timestamp_ntz(F.date_add(F.to_date(cursor), 1))
@@ -103,12 +110,14 @@ def missed_versions(df: DataFrame, key: str, version: str, cursor: str, arrived:
     # Exact copies collapse first in a map-side partial aggregate, so a row
     # repeated many times never reaches the per-key window whole. Each
     # remaining version then yields an arrival and (with a cursor) a read probe.
-    versions = df.select(key, version, cursor, arrived).distinct()
-    events = (versions.select(key, F.explode(F.array(arrival, probe)).alias("_e"))
-              .select(key, "_e.*").where(F.col("_t").isNotNull()))
-    w = (Window.partitionBy(key).orderBy("_t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = events.withColumn("_visible", F.max("_arrived_version").over(w))
+    def events(rows: DataFrame) -> DataFrame:
+        return (rows.select(key, F.explode(F.array(arrival, probe)).alias("_e"))
+                .select(key, "_e.*").where(F.col("_t").isNotNull()))
+
+    copies = df.select(key, version, cursor, arrived)
+    seen = ordered.running_max_by_key(events(copies.distinct()), key, ["_t", "_kind"], "_arrived_version",
+                                      ordered.minute_ranges(F.col("_t"), range_minutes), "_visible",
+                                      with_copies=events(copies))
     checked = seen.where(F.col("_kind") == 0).select(
         key, F.col("_probe").alias(version), F.col("_cursor").alias(cursor), "_visible")
     missed = checked.where(F.col("_visible").isNull() | (F.col("_visible") != F.col(version)))
