@@ -38,7 +38,7 @@ def test_query_runs_in_the_database(derby):
 
 def test_cursor_range_is_pushed_and_split(derby):
     scan = derby.scan("EVENTS", "TS", dt.date(2024, 1, 10), dt.date(2024, 1, 19))
-    assert scan.rdd.getNumPartitions() == 5
+    assert scan.rdd.getNumPartitions() == 8
     rows = scan.where((F.col("TS") >= F.lit("2024-01-10").cast("timestamp_ntz"))
                       & (F.col("TS") < F.lit("2024-01-20").cast("timestamp_ntz")))
     plan = formatted_plan(rows)
@@ -81,3 +81,10 @@ def test_day_predicates_cover_the_range_without_overlap():
     assert preds[-1].endswith("c < '2025-01-01 00:00:00'")
     for a, b in zip(preds, preds[1:]):
         assert a.split(" < ")[1] == b.split(" >= ")[1].split(" AND")[0]
+
+
+def test_one_day_is_read_over_several_connections():
+    preds = jdbc.day_predicates(jdbc.dialect("mssql"), "c", dt.date(2024, 2, 29), dt.date(2024, 2, 29), 8)
+    assert len(preds) == 8
+    assert preds[0] == "c >= '2024-02-29 00:00:00' AND c < '2024-02-29 03:00:00'"
+    assert preds[-1] == "c >= '2024-02-29 21:00:00' AND c < '2024-03-01 00:00:00'"

@@ -30,6 +30,9 @@ def test_top_keys_read_two_columns_and_count_before_the_shuffle(spark, sf):
     p = plan(audit.top_keys_per_day(calls, "updated_at", "caller_number"))
     assert "ReadSchema: struct<updated_at:timestamp_ntz,caller_number:string>" in p
     assert p.index("partial_count(1)") < p.index("hashpartitioning(_groupingexpression")
+    # Each task keeps only the day's top rows before the shuffle by day, so a heavy day stays small.
+    day_shuffle = next(x for x in exchanges(p) if re.match(r"hashpartitioning\(extract_date#\d+, \d+\)", x))
+    assert p.index("row_number(), 3, Partial") < p.index(day_shuffle)
 
 
 def test_latest_per_key_combines_before_the_shuffle(spark, sf):

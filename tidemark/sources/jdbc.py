@@ -123,23 +123,22 @@ def read_relation(spark: SparkSession, options: dict[str, str], relation: str,
 
 def day_predicates(d: Dialect, cursor: str, first: dt.date, last: dt.date,
                    max_partitions: int = 64) -> list[str]:
-    """Split a day range into at most ``max_partitions`` contiguous cursor ranges.
+    """Split the days ``first`` .. ``last`` into at most ``max_partitions`` contiguous cursor ranges.
 
-    Each predicate opens its own connection, so their number is capped; days
-    are grouped evenly when the range is longer than the cap.
+    Each predicate opens its own connection, so their number is capped. The
+    ranges are whole hours of equal length, so a short range (even one heavy
+    day) is still read over many connections, and a long one is grouped
+    evenly.
     """
-    days = (last - first).days + 1
-    if days <= 0:
+    hours = ((last - first).days + 1) * 24
+    if hours <= 0:
         return []
-    parts = min(days, max_partitions)
-    step = -(-days // parts)
+    parts = min(hours, max_partitions)
+    step = -(-hours // parts)
+    origin = dt.datetime.combine(first, dt.time())
     preds = []
-    start = first
-    while start <= last:
-        end = min(start + dt.timedelta(days=step - 1), last)
-        preds.append(
-            f"{cursor} >= {d.day_literal(start)} AND {cursor} < {d.day_literal(end + dt.timedelta(days=1))}"
-        )
-        start = end + dt.timedelta(days=1)
+    for lo in range(0, hours, step):
+        hi = min(lo + step, hours)
+        preds.append(f"{cursor} >= {d.day_literal(origin + dt.timedelta(hours=lo))} "
+                     f"AND {cursor} < {d.day_literal(origin + dt.timedelta(hours=hi))}")
     return preds
-
