@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,9 +132,16 @@ def import_documents(docs: DataFrame) -> DataFrame:
 
 
 def latest_documents(docs: DataFrame) -> DataFrame:
-    """The latest version of each document key (greatest ``written_at``, then ``version_id``)."""
-    w = Window.partitionBy("object_key").orderBy(F.col("written_at").desc(), F.col("version_id").desc())
-    return docs.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    """The latest version of each document key (greatest ``written_at``, then ``version_id``).
+
+    An ordinary aggregate: each task keeps one candidate per key before the
+    shuffle, however many versions a key has.
+    """
+    cols = docs.columns
+    packed = F.struct(*[F.col(c) for c in cols])
+    return (docs.groupBy("object_key")
+            .agg(F.max_by(packed, F.struct("written_at", "version_id")).alias("_doc"))
+            .select(*[F.col("_doc").getField(c).alias(c) for c in cols]))
 
 
 def current_from_documents(docs: DataFrame, check: bool = True) -> DataFrame:
