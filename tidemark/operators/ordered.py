@@ -3,10 +3,12 @@
 A window partitioned by a key alone sends every row of that key to one task,
 so a key holding a third of a table would run as one task. Here the rows of
 each key are cut into consecutive ranges of the ordering value (a fixed width,
-so no statistics pass is needed), the window runs per ``(key, range)``, and a
-second window over one summary row per ``(key, range)`` carries values across
-range boundaries. A key with many rows is spread over as many tasks as it has
-ranges, while the carry step handles one row per range.
+so no statistics pass is needed), and the window runs per ``(key, range)``.
+A second window over one summary row per ``(key, range)`` (a partial
+aggregate) computes what each range needs from the ranges around it, and that
+value enters the range's window as one extra row. A key with many rows is
+spread over as many tasks as it has ranges, while the carry step handles one
+row per range.
 
 The result equals the plain per-key window: the ranges are consecutive and
 non-overlapping in the ordering, and ties in the ordering always share a
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANGE = "_range"
+_CARRY = "_carry"
 
 
 def fixed_ranges(value: Column, width: int) -> Column:
@@ -47,21 +50,18 @@ def lead_by_key(df: DataFrame, key: str, order: list[str], value: str, ranges: C
     de-duplication of ``df``.
     """
     ranged = df.withColumn(_RANGE, ranges)
-    w = Window.partitionBy(key, _RANGE).orderBy(*order)
-    local = ranged.withColumns({
-        out: F.lead(value).over(w),
-        "_last_in_range": F.lead(F.lit(True)).over(w).isNull(),
-    })
     summary = ranged if with_copies is None else with_copies.withColumn(_RANGE, ranges)
     firsts = summary.groupBy(key, _RANGE).agg(
         F.min_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_first"))
-    # One row per (key, range): the first value of the key's next range.
+    # One extra row per (key, range) that sorts after the range's rows and
+    # carries the first value of the key's next range.
     carry = firsts.select(
-        key, _RANGE, F.lead("_first").over(Window.partitionBy(key).orderBy(_RANGE)).alias("_next_first"))
-    joined = local.join(carry, [key, _RANGE], "left")
-    return joined.select(
-        *df.columns,
-        F.when(F.col("_last_in_range"), F.col("_next_first")).otherwise(F.col(out)).alias(out))
+        key, _RANGE, F.lead("_first").over(Window.partitionBy(key).orderBy(_RANGE)).alias(value),
+        F.lit(True).alias(_CARRY))
+    rows = ranged.withColumn(_CARRY, F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    w = Window.partitionBy(key, _RANGE).orderBy(_CARRY, *order)
+    return (rows.withColumn(out, F.lead(value).over(w))
+            .where(~F.col(_CARRY)).select(*df.columns, out))
 
 
 def running_max_by_key(df: DataFrame, key: str, order: list[str], value: str, ranges: Column,
@@ -75,13 +75,15 @@ def running_max_by_key(df: DataFrame, key: str, order: list[str], value: str, ra
     over it.
     """
     ranged = df.withColumn(_RANGE, ranges)
-    w = (Window.partitionBy(key, _RANGE).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local_max", F.max(value).over(w))
     summary = ranged if with_copies is None else with_copies.withColumn(_RANGE, ranges)
     per_range = summary.groupBy(key, _RANGE).agg(F.max(value).alias("_range_max"))
-    # One row per (key, range): the greatest value of the key's earlier ranges.
+    # One extra row per (key, range) that sorts before the range's rows and
+    # carries the greatest value of the key's earlier ranges.
     before = Window.partitionBy(key).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_range.select(key, _RANGE, F.max("_range_max").over(before).alias("_prior_max"))
-    joined = local.join(carry, [key, _RANGE], "left")
-    return joined.select(*df.columns, F.greatest("_local_max", "_prior_max").alias(out))
+    carry = per_range.select(key, _RANGE, F.max("_range_max").over(before).alias(value),
+                             F.lit(True).alias(_CARRY))
+    rows = ranged.withColumn(_CARRY, F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    w = (Window.partitionBy(key, _RANGE).orderBy(F.col(_CARRY).desc(), *order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn(out, F.max(value).over(w))
+            .where(~F.col(_CARRY)).select(*df.columns, out))
