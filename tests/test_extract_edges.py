@@ -141,6 +141,17 @@ def test_changed_rows_land_again_and_old_copies_stay(spark):
     assert lake == [(1, "10.00", D(2024, 3, 1)), (1, "12.50", D(2024, 3, 2)), (2, "5.00", D(2024, 3, 1))]
 
 
+def test_a_column_added_later_reads_back_as_null_on_older_days(spark):
+    house = _house(spark)
+    spec = TableSpec("crm", "contacts", "contacts", "updated_at")
+    before = spark.createDataFrame([(1, T(2024, 3, 1, 8))], "id bigint, updated_at timestamp_ntz")
+    extract.incremental_extract(spark, spec, FrameTables(spark, {"contacts": before}), house, D(2024, 3, 2))
+    after = spark.createDataFrame([(2, T(2024, 3, 2, 9), "x")], "id bigint, updated_at timestamp_ntz, region string")
+    run = extract.incremental_extract(spark, spec, FrameTables(spark, {"contacts": after}), house, D(2024, 3, 3))
+    for back in (read_lake(spark, run.lake), read_lake(spark, run.lake, schema=after.schema)):
+        assert sorted((r.id, r.region) for r in back.collect()) == [(1, None), (2, "x")]
+
+
 def test_typed_payload_survives_the_sink(spark):
     schema = ("id bigint, n int, amount decimal(18,4), ratio double, active boolean, note string, raw binary, "
               "tags array<string>, due date, created_at timestamp_ntz")

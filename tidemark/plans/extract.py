@@ -152,7 +152,8 @@ def batch_rows(spec: TableSpec, tables: Tables, batch: Batch, template: bool,
 def day_counts(spark: SparkSession, lake: str, first: dt.date, last: dt.date) -> dict:
     """Rows per day as written, read from the lake's own files for the range."""
     try:
-        rows = read_lake(spark, lake, first=first, last=last).groupBy("extract_date").count().collect()
+        rows = (read_lake(spark, lake, first=first, last=last, merge_schema=False)
+                .groupBy("extract_date").count().collect())
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return {}

@@ -39,14 +39,21 @@ def lake_schema(payload: T.StructType) -> T.StructType:
 
 
 def read_lake(spark: SparkSession, lake: str, schema: T.StructType | None = None,
-              first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+              first: dt.date | None = None, last: dt.date | None = None,
+              merge_schema: bool = True) -> DataFrame:
     """Read a lake folder as one table, pruned to ``first`` .. ``last`` when given.
 
-    A folder that does not exist yet reads as an empty table of ``schema``
-    (payload columns plus the partition columns); without a schema it raises.
+    Day queries select every column, so days landed after a column was added
+    hold it and older days do not: the file schemas are merged (a parallel
+    read of the footers), and a column missing from a day reads as null.
+    ``merge_schema=False`` skips that for reads that need no payload columns,
+    such as counts. A folder that does not exist yet reads as an empty table
+    of ``schema`` (payload columns plus the partition columns); without a
+    schema it raises.
     """
     try:
-        df = spark.read.option("basePath", lake).parquet(lake)
+        df = (spark.read.option("basePath", lake)
+              .option("mergeSchema", "true" if merge_schema else "false").parquet(lake))
         if schema is not None:
             want = lake_schema(schema)
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in want.fields])
