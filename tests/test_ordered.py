@@ -7,6 +7,8 @@ import os
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -79,3 +81,33 @@ def test_missed_versions_with_minute_ranges(spark, folder):
     calls = spark.read.parquet(f"{tables}/call_logs.parquet")
     got = history.missed_versions(calls, "call_id", "revision", "updated_at", "synced_at", range_minutes=1)
     assert_same_rows(got, tables, expected.MISSED_CALL_VERSIONS)
+
+
+keyed_rows = st.lists(
+    st.tuples(st.integers(0, 3), st.integers(-60, 60), st.one_of(st.none(), st.integers(-5, 5))),
+    min_size=0, max_size=40, unique_by=lambda r: (r[0], r[1]))
+
+
+def _brute_force(rows):
+    """Next value and running maximum per key, computed row by row in plain Python."""
+    out = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        best = None
+        for i, (_, seq, v) in enumerate(mine):
+            if v is not None:
+                best = v if best is None else max(best, v)
+            out[(k, seq)] = (mine[i + 1][2] if i + 1 < len(mine) else None, best)
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=keyed_rows, width=st.sampled_from([1, 2, 7, 1000]))
+def test_scans_match_a_brute_force_per_key_walk(spark, rows, width):
+    df = spark.createDataFrame(rows, "k int, seq int, v int")
+    ranges = ordered.fixed_ranges(F.col("seq"), width)
+    nxt = {(r.k, r.seq): r.nxt for r in ordered.lead_by_key(df, "k", ["seq"], "v", ranges, "nxt").collect()}
+    top = {(r.k, r.seq): r.m for r in ordered.running_max_by_key(df, "k", ["seq"], "v", ranges, "m").collect()}
+    want = _brute_force(rows)
+    assert nxt == {key: w[0] for key, w in want.items()}
+    assert top == {key: w[1] for key, w in want.items()}
