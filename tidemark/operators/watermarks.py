@@ -5,6 +5,15 @@ row. The current watermark of a table is the greatest committed date, so a
 watermark never moves backwards and two tables committing at the same time
 never overwrite each other's entries.
 
+A daily run adds one commit file per table and day, so after years a read
+would open thousands of tiny files. ``StateStore.compact`` folds the state
+into a snapshot (one row per table) under ``root/_snapshots/``; reads then
+take the latest snapshot plus only the commit files modified after it (the
+file source's ``modifiedAfter`` filter, applied while listing). The tail
+starts a margin before the snapshot was taken, so commits written during
+compaction or under a skewed clock are read twice rather than missed, which
+the greatest-date fold makes harmless. Commit files are never removed.
+
 The per-source JSON document ``{source: {table: {"last_processed_date":
 "yyyy-MM-dd"}}}`` is an exchange format: ``import_documents`` and
 ``current_from_documents`` read saved versions of it, ``export_documents``
@@ -32,6 +41,11 @@ STATE_SCHEMA = T.StructType([
 
 _COMMIT_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("committed_at", T.TimestampType())])
 
+SNAPSHOTS = "_snapshots"
+# Each snapshot folder is named for the instant (epoch milliseconds) its tail of commits starts.
+_SNAPSHOT_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("tail_from_ms", T.LongType())])
+TAIL_MARGIN = dt.timedelta(hours=1)
+
 DOCUMENT_SCHEMA = T.MapType(
     T.StringType(),
     T.MapType(T.StringType(), T.StructType([T.StructField("last_processed_date", T.StringType())])),
@@ -58,29 +72,69 @@ class StateStore:
     def _path(self, source: str, table_name: str) -> str:
         return f"{self.root}/{source}/{table_name}"
 
-    def _commits(self, path: str | None = None) -> DataFrame:
+    def _commits(self, path: str | None = None, after_ms: int | None = None) -> DataFrame:
+        """Commit rows under ``path`` (default: every table), only files modified after ``after_ms``."""
+        reader = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+        if after_ms is not None:
+            since = dt.datetime.fromtimestamp(after_ms // 1000, dt.timezone.utc)
+            reader = reader.option("timeZone", "UTC").option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S"))
         try:
-            return (self.spark.read.schema(_COMMIT_SCHEMA)
-                    .option("recursiveFileLookup", "true").parquet(path or self.root))
+            return reader.parquet(path or self.root)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
             raise
 
+    def _snapshot(self) -> tuple[DataFrame | None, int | None]:
+        """Rows of the latest snapshot and the start of its commit tail, or ``(None, None)``."""
+        try:
+            snaps = self.spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{self.root}/{SNAPSHOTS}")
+            tail_from = snaps.agg(F.max("tail_from_ms")).first()[0]
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None, None
+            raise
+        if tail_from is None:
+            return None, None
+        return snaps.where(F.col("tail_from_ms") == tail_from).select(*STATE_SCHEMA.names), tail_from
+
+    def state_rows(self, path: str | None = None) -> DataFrame:
+        """Snapshot rows plus the commits after it: every row that can hold a current date."""
+        snap, tail_from = self._snapshot()
+        commits = self._commits(path, tail_from).select(*STATE_SCHEMA.names)
+        return commits if snap is None else commits.unionByName(snap)
+
     def read(self) -> DataFrame:
         """Current state: one row per table with its greatest committed date."""
-        return self._commits().groupBy(*KEYS).agg(F.max("last_processed_date").alias("last_processed_date"))
+        return self.state_rows().groupBy(*KEYS).agg(F.max("last_processed_date").alias("last_processed_date"))
 
     def history(self) -> DataFrame:
         """Every commit of every table: source, table_name, last_processed_date, committed_at."""
         return self._commits()
 
     def current(self, source: str, table_name: str) -> dt.date | None:
-        rows = (self._commits(self._path(source, table_name))
+        rows = (self.state_rows(self._path(source, table_name))
                 .where((F.col("source") == source) & (F.col("table_name") == table_name))
                 .agg(F.max("last_processed_date")).collect())
         return rows[0][0] if rows else None
 
+    def compact(self, margin: dt.timedelta = TAIL_MARGIN) -> DataFrame:
+        """Fold the current state into a new snapshot and return its rows.
+
+        Later reads open the snapshot and only the commit files modified after
+        ``margin`` before this call started, so the files a read opens stay
+        bounded however long the state has been committing. Compaction itself
+        reads the previous snapshot and its tail only. ``margin`` should cover
+        the clock difference between this driver and the storage, and any
+        commit still being written; a larger margin costs only re-reading.
+        """
+        started = dt.datetime.now(dt.timezone.utc)
+        tail_from = int((started - margin).timestamp()) * 1000
+        path = f"{self.root}/{SNAPSHOTS}/tail_from_ms={tail_from}"
+        self.read().coalesce(1).write.mode("append").parquet(path)
+        return (self.spark.read.schema(STATE_SCHEMA).parquet(path)
+                .groupBy(*KEYS).agg(F.max("last_processed_date").alias("last_processed_date")))
+
     def commit(self, entries) -> None:
         """Append ``(source, table_name, date)`` entries, one folder per table."""
         for source, table_name, day in entries:

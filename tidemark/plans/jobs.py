@@ -459,3 +459,24 @@ def watermark_history(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, b
     return (house.state(spark).history()
             .select("source", "table_name", "last_processed_date", "committed_at")
             .orderBy("committed_at", "last_processed_date"))
+
+
+def state_compaction(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, batch_days: int = 31,
+                     compact_on=STATE_RUN_DATE) -> DataFrame:
+    """Compact the watermark state mid-backfill and check the resumed state reads through it.
+
+    ``work_orders`` is backfilled in batches up to ``compact_on``, its commits
+    are folded into a snapshot, and the backfill resumes to ``run_date``.
+    Output, one row per table: source, table_name, last_processed_date (read
+    through the snapshot and the commits after it), snapshot_date (the date
+    the snapshot holds) and commits (every commit the runs wrote).
+    """
+    house = extract.Lakehouse(workspace(spark, "compaction"))
+    spec, tables = table_spec("work_orders"), _tables(spark, tables_dir)
+    extract.incremental_extract(spark, spec, tables, house, compact_on, batch_days=batch_days)
+    state = house.state(spark)
+    snapshot = state.compact().withColumnRenamed("last_processed_date", "snapshot_date")
+    extract.incremental_extract(spark, spec, tables, house, run_date, batch_days=batch_days)
+    commits = state.history().groupBy(*watermarks.KEYS).agg(F.count(F.lit(1)).alias("commits"))
+    return (state.read().join(snapshot, watermarks.KEYS, "left").join(commits, watermarks.KEYS, "left")
+            .select(*watermarks.KEYS, "last_processed_date", "snapshot_date", "commits"))
