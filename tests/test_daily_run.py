@@ -28,3 +28,14 @@ def test_daily_run_reports_unreachable_databases_per_table(spark):
     runs = daily.run_config(spark, configs, "prod_active", workspace(spark, "daily-jdbc"), dt.date(2024, 7, 1),
                             user="reader", password="made-up")
     assert runs and all(r.error is not None for r in runs)
+
+
+def test_daily_run_compacts_state_once_reads_open_too_many_files(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    state = extract.Lakehouse(root).state(spark)
+    state.commit([("s", "a", dt.date(2024, 1, d)) for d in range(1, 4)])
+    assert not daily.compact_state(spark, root, max_files=3)
+    assert all("_snapshots" not in f for f in state.state_rows().inputFiles())
+    assert daily.compact_state(spark, root, max_files=2)
+    assert any("_snapshots" in f for f in state.state_rows().inputFiles())
+    assert state.current("s", "a") == dt.date(2024, 1, 3)

@@ -140,7 +140,7 @@ class StateStore:
         for source, table_name, day in entries:
             if day is None:
                 continue
-            row = self.spark.range(1).select(
+            row = self.spark.range(0, 1, 1, 1).select(
                 F.lit(source).alias("source"),
                 F.lit(table_name).alias("table_name"),
                 F.lit(as_date(day)).alias("last_processed_date"),

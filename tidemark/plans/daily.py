@@ -2,14 +2,17 @@
 
     python -m tidemark.plans.daily --configs <configs> --config-name prod_active \
         --lake s3a://bucket/lake --run-date 2024-07-01 [--tables <folder>] \
-        [--user etl_reader --password-env ETL_DB_PASSWORD] [--batch-days 31] [--template]
+        [--user etl_reader --password-env ETL_DB_PASSWORD] [--batch-days 31] [--template] \
+        [--compact-after 1000]
 
 ``--configs`` is a Parquet or JSON-lines table with ``config_name`` and
 ``body`` columns. Without ``--tables`` every source is read over JDBC with the
 credentials given on the command line or in the named environment variable;
 with ``--tables`` the relations are read from ``<folder>/<name>.parquet``.
 The run lands every finished day of every valid table, prints the manifest
-and exits non-zero if any table failed (after all others finished).
+and exits non-zero if any table failed (after all others finished). When a
+read of the watermark state would open more than ``--compact-after`` files,
+the state is then folded into a snapshot.
 """
 
 from __future__ import annotations
@@ -57,6 +60,18 @@ def run_config(spark: SparkSession, configs: DataFrame, config_name: str, lake_r
                                 batch_days=batch_days, template=template)
 
 
+def compact_state(spark: SparkSession, lake_root: str, max_files: int) -> bool:
+    """Compact the watermark state when reading it would open more than ``max_files`` files.
+
+    The count comes from listing only (``inputFiles``); nothing is read.
+    """
+    state = extract.Lakehouse(lake_root).state(spark)
+    if len(state.state_rows().inputFiles()) <= max_files:
+        return False
+    state.compact()
+    return True
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Land every finished day of the configured tables.")
     parser.add_argument("--configs", required=True)
@@ -69,6 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--batch-days", type=int)
     parser.add_argument("--template", action="store_true")
     parser.add_argument("--parallelism", type=int, default=4)
+    parser.add_argument("--compact-after", type=int, default=1000)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tidemark-daily").getOrCreate()
@@ -78,6 +94,7 @@ def main(argv: list[str] | None = None) -> int:
                       args.batch_days, args.template, args.parallelism)
     extract.manifest(spark, [r for r in runs if r.error is None]).orderBy(
         "source", "table_name", "extract_date").show(1000, truncate=False)
+    compact_state(spark, args.lake, args.compact_after)
     failed = [r for r in runs if r.error is not None]
     for r in failed:
         print(f"FAILED {r.source}.{r.table_name}: {r.error!r}", file=sys.stderr)
