@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from hashlib import blake2b
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tidemark.sources.lake import workspace
 
-# A-Z to a-z on UTF-8 bytes, as bytes.lower() does; bytes.split() then cuts at \x20 and \x09-\x0D only.
 LONG_HASH = 1 << 31
 
 
@@ -62,7 +63,7 @@ def sampled_texts(docs: DataFrame, sample: DataFrame, key: str = "doc_id") -> Da
 class WordCache(dict):
     """Word to value, computed on first sight; emptied whenever it holds ``limit`` words."""
 
-    def __init__(self, value: Callable, limit: int = 1_000_000):
+    def __init__(self, value: Callable, limit: int = 250_000):
         super().__init__()
         self.value, self.limit = value, limit
 
@@ -73,5 +74,13 @@ class WordCache(dict):
         return found
 
 
-def hash64(data: bytes) -> int:
-    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little")
+hash64 = xxh3_64_intdigest
+
+
+def portions(texts: pd.Series, characters: int = 4_000_000) -> Iterator[pd.Series]:
+    """Consecutive parts of a batch of about so many characters, or one longer text, to bound what its arrays take."""
+    sizes = np.array([len(t) if t is not None else 0 for t in texts], np.int64)
+    part = (np.cumsum(sizes) - sizes) // characters
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield texts.iloc[start:end]

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tidemark.llm.common import WordCache, hash64
+from tidemark.llm.common import WordCache, hash64, portions
 
 COUNT_BLOCK = 1 << 14
 
@@ -60,8 +60,8 @@ def hashed_counts(docs: DataFrame, hashes: Callable[[], Callable[[str | None], n
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of, total = hashes(), np.zeros(buckets, np.int64)
-        for batch in batches:
-            found = [of(t) for t in batch["text"]]
+        for texts in (part for batch in batches for part in portions(batch["text"])):
+            found = [of(t) for t in texts]
             total += np.bincount((np.concatenate(found) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
         blocks = {i: total[i : i + COUNT_BLOCK] for i in range(0, buckets, COUNT_BLOCK)}
         yield pd.DataFrame({"block": list(blocks), "counts": [b.tobytes() for b in blocks.values()]})

@@ -18,6 +18,7 @@ rows come back as often as they came in.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -31,6 +32,7 @@ from tidemark.llm.shingles import WordHasher, hashed_counts, shingle_set
 
 COUNT_BUCKETS = 1 << 20
 SKETCH_WORDS = 8
+PLACES = 1 << 18
 
 
 def prefix_length(size: int, per_cent: int) -> int:
@@ -38,23 +40,27 @@ def prefix_length(size: int, per_cent: int) -> int:
     return size - -(-per_cent * size // 100) + 1
 
 
+def signature(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _profiles(words: int, per_cent: int, counts: np.ndarray):
     """A column function: size, signature, rare-first prefix and parity sketch of a text's set."""
 
+    def row(found: np.ndarray) -> tuple:
+        if not len(found):
+            return 0, b"", [], []
+        rare_first = np.lexsort((found, counts[(found % np.uint64(len(counts))).astype(np.int64)]))
+        prefix = found[rare_first[: prefix_length(len(found), per_cent)]]
+        parity = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+        sketch = np.packbits(parity.astype(np.uint8)).view(np.int64)
+        return len(found), signature(found), prefix.view(np.int64), sketch
+
     @F.pandas_udf("size int, signature binary, prefix array<long>, sketch array<long>")
-    def profile(texts: pd.Series) -> pd.DataFrame:
-        of, rows = WordHasher(), []
-        for text in texts:
-            found = shingle_set(of(text), words)
-            if not len(found):
-                rows.append((0, b"", [], []))
-                continue
-            rare_first = np.lexsort((found, counts[(found % np.uint64(len(counts))).astype(np.int64)]))
-            prefix = found[rare_first[: prefix_length(len(found), per_cent)]]
-            parity = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-            sketch = np.packbits(parity.astype(np.uint8)).view(np.int64)
-            rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(), prefix.view(np.int64), sketch))
-        return pd.DataFrame(rows, columns=["size", "signature", "prefix", "sketch"])
+    def profile(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        of = WordHasher()
+        for texts in batches:
+            yield pd.DataFrame([row(shingle_set(of(t), words)) for t in texts], columns=["size", "signature", "prefix", "sketch"])
 
     return profile
 
@@ -80,19 +86,22 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     close = saved(both.where(apart <= spare).select("a", "b", "a_size", "b_size", "a_first_id", "b_first_id",
                                                     "a_signature", "b_signature"), "candidate-pairs")
 
-    @F.pandas_udf("signature binary, shingles array<long>")
-    def full_set(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<long>")
+    def full_set(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         of = WordHasher()
-        sets = [shingle_set(of(t), words) for t in texts]
-        return pd.DataFrame({"signature": [blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                             "shingles": [s.view(np.int64) for s in sets]})
+        for texts, signatures in batches:
+            sets = (shingle_set(of(t), words) for t in texts)
+            yield pd.Series([s.view(np.int64) if signature(s) == wanted else None for s, wanted in zip(sets, signatures)])
 
     wanted = close.select(F.explode(F.array(*[F.struct(F.col(s).alias("node"), F.col(f"{s}_first_id").alias("doc_id"),
                                                        F.col(f"{s}_signature").alias("signature")) for s in "ab"])).alias("w"))
     wanted = wanted.select("w.*").distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    sets = (texts.select("node", "signature", full_set("text").alias("set")).where(F.col("set.signature") == F.col("signature"))
-            .select("node", "set.shingles"))
+    # Most documents are in no pair. A table of at most PLACES numbers keeps their texts where they are.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES)).alias("place")
+    texts = docs.select("doc_id", "text", place).join(F.broadcast(wanted.select(place).distinct()), "place", "left_semi")
+    texts = texts.select("doc_id", "text").join(wanted, "doc_id")
+    # Other documents of that id, if ids repeat, have another signature.
+    sets = texts.select("node", full_set("text", "signature").alias("shingles")).where("shingles is not null")
     sets = saved(sets.dropDuplicates(["node"]), "shingle-sets")
     overlap = F.size(F.array_intersect("a_set", "b_set"))
     return (close.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set")), "a")
