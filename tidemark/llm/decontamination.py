@@ -14,6 +14,7 @@ as the empty string.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import saved, table
+from tidemark.llm.common import portions, saved, table
 from tidemark.llm.shingles import WordHasher, hashed_counts, shingles
 
 COUNT_BUCKETS = 1 << 18
@@ -84,9 +85,12 @@ def _search(indexes: list[WindowIndex]):
     """A column function: a text's word count, its hit stretches (start, end, start, ...) and the items found."""
 
     @F.pandas_udf("n_words long, spans array<int>, items array<string>")
-    def search(texts: pd.Series) -> pd.DataFrame:
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         of = WordHasher(alphanumeric=True)
-        found = [of(t) for t in texts]
+        for texts in batches:
+            yield pd.concat([passages([of(t) for t in part]) for part in portions(texts)], ignore_index=True)
+
+    def passages(found: list[np.ndarray]) -> pd.DataFrame:
         sizes = np.array([len(w) for w in found], np.int64)
         words = np.concatenate([*found, np.zeros(0, np.uint64)])
         bounds = np.concatenate([[0], np.cumsum(sizes)])

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WordCache, hash64, in_fold, saved, table
+from tidemark.llm.common import WordCache, hash64, in_fold, portions, saved, table
 
 CLASSES = 32
 ROWS = 1 << 13
@@ -105,8 +105,8 @@ def fit_weights(docs: DataFrame, rounds: int = 2, rate: float = 0.5) -> np.ndarr
 
         def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, seen, tokens = start.copy(), np.zeros(len(start), np.float32), Tokens()
-            for batch in batches:
-                ids, ends = tokens(batch["text"])
+            for texts in (part for batch in batches for part in portions(batch["text"])):
+                ids, ends = tokens(texts)
                 learn(own, seen, context_features(ids, ends), (ids % np.uint64(CLASSES)).astype(np.int64), rate)
             own *= seen[:, None]
             blocks = [i for i in range(0, len(own), block) if seen[i : i + block].any()]
@@ -128,13 +128,13 @@ def fit_weights(docs: DataFrame, rounds: int = 2, rate: float = 0.5) -> np.ndarr
     return weights
 
 
-def token_counts(docs: DataFrame, hold: int = 2_000_000) -> DataFrame:
+def token_counts(docs: DataFrame, hold: int = 1_000_000) -> DataFrame:
     """``token`` and ``n`` over all texts; a task holds at most about ``hold`` distinct tokens at once."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens, keys, n = Tokens(), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            found, times = np.unique(tokens(batch["text"])[0], return_counts=True)
+        for texts in (part for batch in batches for part in portions(batch["text"])):
+            found, times = np.unique(tokens(texts)[0], return_counts=True)
             keys, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
             n = np.bincount(at, np.concatenate([n, times]), len(keys)).astype(np.int64)
             if len(keys) > hold:
@@ -190,28 +190,31 @@ def likelihood(docs: DataFrame, training: Column, most_common: int = 1_000_000)
     within = np.log10(known.class_tokens + known.class_distinct + 1)
     schema = "n_tokens long, n_known long, count_logs double, class_logs double, rare array<long>"
 
+    def scores(tokens: Tokens, common_logs: np.ndarray, texts: pd.Series) -> pd.DataFrame:
+        ids, ends = tokens(texts)
+        starts, sizes = np.concatenate([[0], ends[:-1]]).astype(np.int64), np.diff(ends, prepend=0)
+        classes = (ids % np.uint64(CLASSES)).astype(np.int64)
+        features, logs = context_features(ids, ends), np.empty(len(ids))
+        for i in range(0, len(ids), BATCH):
+            part = classes[i : i + BATCH]
+            logs[i : i + BATCH] = class_logs(weights, features[:, i : i + BATCH])[np.arange(len(part)), part]
+        logs = logs / np.log(10) - within[classes]
+        if len(known.common):
+            at = np.minimum(np.searchsorted(known.common, ids), len(known.common) - 1)
+            found = known.common[at] == ids
+            count_logs = np.where(found, common_logs[at], 0.0)
+        else:
+            found, count_logs = np.zeros(len(ids), bool), np.zeros(len(ids))
+        rare = [ids[a:b][~found[a:b]].view(np.int64) for a, b in zip(starts, ends)]
+        return pd.DataFrame({"n_tokens": sizes, "n_known": np.add.reduceat(found, starts, dtype=np.int64),
+                            "count_logs": np.add.reduceat(count_logs, starts),
+                            "class_logs": np.add.reduceat(logs, starts), "rare": rare})
+
     @F.pandas_udf(schema)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokens, common_logs = Tokens(), np.log10(known.common_n + 1.0)
         for texts in batches:
-            ids, ends = tokens(texts)
-            starts, sizes = np.concatenate([[0], ends[:-1]]).astype(np.int64), np.diff(ends, prepend=0)
-            classes = (ids % np.uint64(CLASSES)).astype(np.int64)
-            features, logs = context_features(ids, ends), np.empty(len(ids))
-            for i in range(0, len(ids), BATCH):
-                part = classes[i : i + BATCH]
-                logs[i : i + BATCH] = class_logs(weights, features[:, i : i + BATCH])[np.arange(len(part)), part]
-            logs = logs / np.log(10) - within[classes]
-            if len(known.common):
-                at = np.minimum(np.searchsorted(known.common, ids), len(known.common) - 1)
-                found = known.common[at] == ids
-                count_logs = np.where(found, common_logs[at], 0.0)
-            else:
-                found, count_logs = np.zeros(len(ids), bool), np.zeros(len(ids))
-            rare = [ids[a:b][~found[a:b]].view(np.int64) for a, b in zip(starts, ends)]
-            yield pd.DataFrame({"n_tokens": sizes, "n_known": np.add.reduceat(found, starts, dtype=np.int64),
-                                "count_logs": np.add.reduceat(count_logs, starts),
-                                "class_logs": np.add.reduceat(logs, starts), "rare": rare})
+            yield pd.concat([scores(tokens, common_logs, part) for part in portions(texts)], ignore_index=True)
 
     scored = docs.select("doc_id", "training", score("text").alias("s")).select("doc_id", "training", "s.*")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
