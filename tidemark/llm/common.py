@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tidemark.sources.lake import workspace
 
@@ -74,10 +73,7 @@ class WordCache(dict):
         return found
 
 
-hash64 = xxh3_64_intdigest
-
-
-def portions(texts: pd.Series, characters: int = 4_000_000) -> Iterator[pd.Series]:
+def portions(texts: pd.Series, characters: int = 2_000_000) -> Iterator[pd.Series]:
     """Consecutive parts of a batch of about so many characters, or one longer text, to bound what its arrays take."""
     sizes = np.array([len(t) if t is not None else 0 for t in texts], np.int64)
     part = (np.cumsum(sizes) - sizes) // characters

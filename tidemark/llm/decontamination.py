@@ -36,7 +36,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     @F.pandas_udf(T.ArrayType(T.ArrayType(T.LongType())))
     def cut(texts: pd.Series) -> pd.Series:
         of = WordHasher(alphanumeric=True)
-        found = [of(t).view(np.int64) for t in texts]
+        found = [w.view(np.int64) for w in of(texts)]
         return pd.Series([[w[i : i + window] for i in range(max(len(w) - window, 0) + 1)] if len(w) else [] for w in found])
 
     item = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
@@ -88,7 +88,7 @@ def _search(indexes: list[WindowIndex]):
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         of = WordHasher(alphanumeric=True)
         for texts in batches:
-            yield pd.concat([passages([of(t) for t in part]) for part in portions(texts)], ignore_index=True)
+            yield pd.concat([passages(of(part)) for part in portions(texts)], ignore_index=True)
 
     def passages(found: list[np.ndarray]) -> pd.DataFrame:
         sizes = np.array([len(w) for w in found], np.int64)
@@ -123,11 +123,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_wind
     documents, and their findings are merged.
     """
     windows = saved(item_windows(items, window), "windows")
-    counts = hashed_counts(docs, lambda: (lambda of: lambda t: _all_shingles(of(t)))(WordHasher(alphanumeric=True)), COUNT_BUCKETS)
+    of = WordHasher(alphanumeric=True)
+    counts = hashed_counts(docs, lambda texts: [shingles(w, SHINGLE) for w in of(texts)], COUNT_BUCKETS)
     parts = max(1, -(-windows.count() // most_windows))
     merged = docs.select(F.struct("*").alias("document"), "text")
     for part in range(parts):
-        rows = windows.where(F.pmod(F.xxhash64("item", "words"), F.lit(parts)) == part).toPandas()
+        rows = windows.where(F.pmod(F.xxhash64("item", "words"), F.lit(parts)) == part).toArrow().to_pandas()
         indexes = []
         for _, same in rows.groupby(rows["words"].map(len)):
             found: dict[bytes, list[str]] = {}
@@ -146,10 +147,6 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_wind
                          "found.spans", "found.items")
 
 
-def _all_shingles(words: np.ndarray) -> np.ndarray:
-    return np.concatenate([shingles(words, n) for n in range(1, SHINGLE + 1)])
-
-
 @F.pandas_udf(T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", T.ArrayType(T.IntegerType())),
                             T.StructField("items", T.ArrayType(T.StringType()))]))
 def _merge(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:

@@ -8,28 +8,67 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tidemark.llm.common import WordCache, hash64, portions
+from tidemark.llm.common import portions
 
 COUNT_BLOCK = 1 << 14
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHasher:
-    """64-bit hashes of a text's words.
+    """64-bit hashes of the words of many texts at once.
 
-    A-Z are lower-cased. Words are what lies between white space (\\x20 and
-    \\x09-\\x0D) or, with ``alphanumeric``, runs of ASCII letters, digits and
-    all other characters beyond ASCII.
+    A-Z count as a-z. Words are what lies between white space (\\x20 and
+    \\x09-\\x0D) or, with ``alphanumeric``, runs of ASCII letters, digits and all
+    characters beyond ASCII. A word's hash is a polynomial in its bytes, so one
+    running sum over all bytes gives every word's as a difference.
     """
 
-    def __init__(self, alphanumeric: bool = False):
-        keep = bytes(b for b in range(256) if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80)
-        self.blank = bytes(b if b in keep else 0x20 for b in range(256)) if alphanumeric else None
-        self.hashes = WordCache(hash64)
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        data = (text or "").encode("utf-8", "surrogatepass").lower()
-        words = (data.translate(self.blank) if self.blank else data).split()
-        return np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
+    def __init__(self, alphanumeric: bool = False, chunk: int = 1 << 20):
+        byte = np.arange(256)
+        small = np.where((byte >= 0x41) & (byte <= 0x5A), byte + 0x20, byte)
+        letters = (small >= 0x61) & (small <= 0x7A) | (byte >= 0x30) & (byte <= 0x39) | (byte >= 0x80)
+        self.inside = letters if alphanumeric else (byte != 0x20) & ((byte < 0x09) | (byte > 0x0D))
+        values = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.values, self.chunk = values[small] * self.inside, chunk
+        self.powers = self.inverses = np.ones(0, np.uint64)
+
+    def _hash(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word starts, its hash, and that of its last three bytes."""
+        if len(data) > len(self.powers):
+            self.powers = np.cumprod(np.full(len(data), MULTIPLIER))
+            self.inverses = np.cumprod(np.full(len(data), np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))))
+        edges = np.flatnonzero(np.diff(self.inside[data], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.values[data] * self.powers[: len(data)])])
+        tails = np.maximum(starts, ends - 3)
+        return starts, *(mixed((sums[ends] - sums[at]) * self.inverses[at]) for at in (starts, tails))
+
+    def words(self, texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all words in order, of their last three bytes, and each text's number of words."""
+        parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+        data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
+        found, at = [], 0
+        while at < len(data):
+            end = at + self.chunk
+            while end < len(data) and self.inside[data[end - 1]]:  # never cut a word
+                end += 1
+            starts, *hashes = self._hash(data[at:end])
+            found.append((starts + at, *hashes))
+            at = end
+        starts, hashes, tails = (np.concatenate(x) for x in zip(*found))
+        bounds = np.cumsum([len(p) + 1 for p in parts])
+        return hashes, tails, np.diff(np.searchsorted(starts, bounds), prepend=0)
+
+    def __call__(self, texts) -> list[np.ndarray]:
+        """The word hashes of each text."""
+        hashes, _, sizes = self.words(texts)
+        return np.split(hashes, np.cumsum(sizes)[:-1])
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread what distinguishes two hashes over all bits."""
+    x = (x ^ x >> np.uint64(32)) * MULTIPLIER
+    return x ^ x >> np.uint64(29)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -39,7 +78,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
         return words[:0]
     found = np.full(n, size, np.uint64)
     for i in range(size):
-        found = (found ^ words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        found = (found ^ words[i : i + n]) * MULTIPLIER
         found ^= found >> np.uint64(29)
     return found
 
@@ -49,7 +88,7 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingles(words, min(size, len(words)))) if len(words) else words
 
 
-def hashed_counts(docs: DataFrame, hashes: Callable[[], Callable[[str | None], np.ndarray]], buckets: int) -> np.ndarray:
+def hashed_counts(docs: DataFrame, hashes: Callable[[pd.Series], list[np.ndarray]], buckets: int) -> np.ndarray:
     """How often each hash bucket occurs in the ``text`` of all documents.
 
     The table has ``buckets`` entries whatever the corpus holds. Each task adds
@@ -59,9 +98,9 @@ def hashed_counts(docs: DataFrame, hashes: Callable[[], Callable[[str | None], n
     spark = docs.sparkSession
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of, total = hashes(), np.zeros(buckets, np.int64)
+        total = np.zeros(buckets, np.int64)
         for texts in (part for batch in batches for part in portions(batch["text"])):
-            found = [of(t) for t in texts]
+            found = hashes(texts)
             total += np.bincount((np.concatenate(found) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
         blocks = {i: total[i : i + COUNT_BLOCK] for i in range(0, buckets, COUNT_BLOCK)}
         yield pd.DataFrame({"block": list(blocks), "counts": [b.tobytes() for b in blocks.values()]})

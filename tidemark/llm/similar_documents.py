@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import saved, table
+from tidemark.llm.common import portions, saved, table
 from tidemark.llm.components import connect
 from tidemark.llm.shingles import WordHasher, hashed_counts, shingle_set
 
@@ -60,7 +60,7 @@ def _profiles(words: int, per_cent: int, counts: np.ndarray):
     def profile(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         of = WordHasher()
         for texts in batches:
-            yield pd.DataFrame([row(shingle_set(of(t), words)) for t in texts], columns=["size", "signature", "prefix", "sketch"])
+            yield pd.DataFrame([row(shingle_set(w, words)) for part in portions(texts) for w in of(part)], columns=["size", "signature", "prefix", "sketch"])
 
     return profile
 
@@ -90,7 +90,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     def full_set(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         of = WordHasher()
         for texts, signatures in batches:
-            sets = (shingle_set(of(t), words) for t in texts)
+            sets = (shingle_set(w, words) for part in portions(texts) for w in of(part))
             yield pd.Series([s.view(np.int64) if signature(s) == wanted else None for s, wanted in zip(sets, signatures)])
 
     wanted = close.select(F.explode(F.array(*[F.struct(F.col(s).alias("node"), F.col(f"{s}_first_id").alias("doc_id"),
@@ -112,7 +112,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
 def similar_groups(docs: DataFrame, words: int = 5, per_cent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest doc_id of the group) of every document."""
     docs = docs.select("doc_id", "text")
-    counts = hashed_counts(docs, lambda: (lambda of: lambda t: shingle_set(of(t), words))(WordHasher()), COUNT_BUCKETS)
+    of = WordHasher()
+    counts = hashed_counts(docs, lambda texts: [shingle_set(w, words) for w in of(texts)], COUNT_BUCKETS)
     profile = _profiles(words, per_cent, counts)
     rows = saved(docs.select("doc_id", profile("text").alias("p")).select("doc_id", "p.*"), "profiles")
     sets = rows.where("size > 0").groupBy("signature").agg(

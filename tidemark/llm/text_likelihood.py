@@ -18,40 +18,36 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WordCache, hash64, in_fold, portions, saved, table
+from tidemark.llm.common import in_fold, portions, saved, table
+from tidemark.llm.shingles import WordHasher
 
 CLASSES = 32
 ROWS = 1 << 13
 FEATURES = 3
 END = 0  # the end mark: class 0, which no word has
-BATCH = 8192
-
-
-def token_id(word: bytes) -> int:
-    """A hash of the word that holds its class, 1 to 31, in the lowest five bits."""
-    return hash64(word) // CLASSES * CLASSES + 1 + crc32(word[-3:]) % (CLASSES - 1)
+BATCH = 16384
 
 
 class Tokens:
-    """Texts as one array of token ids and the position behind each text's end mark."""
+    """Texts as one array of token ids and the position behind each text's end mark.
+
+    An id is a hash of the word that holds its class, 1 to 31, in the lowest five bits.
+    """
 
     def __init__(self):
-        self.ids = WordCache(token_id)
+        self.of = WordHasher()
 
     def __call__(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        parts, one = [], np.array([END], np.uint64)
-        for text in texts:
-            words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-            parts += [np.fromiter(map(self.ids.__getitem__, words), np.uint64, len(words)), one]
-        sizes = np.array([len(a) + 1 for a in parts[::2]], np.int64)
-        return np.concatenate([*parts, one[:0]]), np.cumsum(sizes)
+        hashes, tails, sizes = self.of.words(texts)
+        classes = tails % np.uint64(CLASSES - 1) + np.uint64(1)
+        ids = hashes // np.uint64(CLASSES) * np.uint64(CLASSES) + classes
+        return np.insert(ids, np.cumsum(sizes), END), np.cumsum(sizes + 1)
 
 
 def context_features(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -65,28 +61,29 @@ def context_features(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.stack([(k >> np.uint64(51)).astype(np.int64) + i * ROWS for i, k in enumerate(keys)])
 
 
-def class_logs(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of all classes, a row per token."""
+def class_weights(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Unnormalised probabilities of all classes, a row per token. Fitted weights are far from overflow."""
     z = weights[features[0]]
     for f in features[1:]:
-        z = z + weights[f]
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        z += weights[f]
+    return np.exp(np.clip(z, -60, 60, out=z), out=z)
 
 
 def learn(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One gradient step per ``BATCH`` tokens, in place. ``seen`` counts how often each row was used."""
     for i in range(0, len(classes), BATCH):
         f, c = features[:, i : i + BATCH], classes[i : i + BATCH]
-        step = np.exp(class_logs(weights, f))
+        step = class_weights(weights, f)
+        step /= step.sum(axis=1, keepdims=True)
         step[np.arange(len(c)), c] -= 1
-        for rows in f:
-            order = np.argsort(rows, kind="stable")
-            first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-            used = rows[order[first]]
-            n = np.diff(np.append(first, len(rows))).astype(np.float32)
-            seen[used] += n
-            weights[used] -= np.add.reduceat(step[order], first) * (rate / np.sqrt(seen[used] * np.maximum(n, 1)))[:, None]
+        for k, rows in enumerate(f):
+            own = slice(k * ROWS, (k + 1) * ROWS)
+            rows = rows - k * ROWS
+            n = np.bincount(rows, minlength=ROWS).astype(np.float32)
+            cells = (rows[:, None] * CLASSES + np.arange(CLASSES)).ravel()
+            slope = np.bincount(cells, step.ravel(), ROWS * CLASSES).astype(np.float32).reshape(ROWS, CLASSES)
+            seen[own] += n
+            weights[own] -= slope * (rate / np.sqrt(np.maximum(seen[own] * n, 1)))[:, None]
 
 
 def fit_weights(docs: DataFrame, rounds: int = 2, rate: float = 0.5) -> np.ndarray:
@@ -170,13 +167,13 @@ class WordCounts:
             if row["count"] > left:
                 break
             left, lowest = left - row["count"], row["level"]
-        rows = counts.where(level >= lowest).toPandas() if lowest is not None else pd.DataFrame({"token": [], "n": []})
-        keys = rows["token"].to_numpy(np.int64).view(np.uint64)
+        rows = counts.where(level >= lowest if lowest is not None else F.lit(False)).select("token", "n").toArrow()
+        keys = rows["token"].to_numpy().astype(np.int64).view(np.uint64)
         order = np.argsort(keys)
-        return cls(int(sums[0].sum()), int(sums[1].sum()), *sums, keys[order], rows["n"].to_numpy(np.int64)[order])
+        return cls(int(sums[0].sum()), int(sums[1].sum()), *sums, keys[order], rows["n"].to_numpy().astype(np.int64)[order])
 
 
-def likelihood(docs: DataFrame, training: Column, most_common: int = 1_000_000) -> DataFrame:
+def likelihood(docs: DataFrame, training: Column, most_common: int = 500_000) -> DataFrame:
     """``doc_id``, ``training``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every text.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that
@@ -196,8 +193,8 @@ def likelihood(docs: DataFrame, training: Column, most_common: int = 1_000_000)
         classes = (ids % np.uint64(CLASSES)).astype(np.int64)
         features, logs = context_features(ids, ends), np.empty(len(ids))
         for i in range(0, len(ids), BATCH):
-            part = classes[i : i + BATCH]
-            logs[i : i + BATCH] = class_logs(weights, features[:, i : i + BATCH])[np.arange(len(part)), part]
+            part, p = classes[i : i + BATCH], class_weights(weights, features[:, i : i + BATCH])
+            logs[i : i + BATCH] = np.log(p[np.arange(len(part)), part] / p.sum(axis=1))
         logs = logs / np.log(10) - within[classes]
         if len(known.common):
             at = np.minimum(np.searchsorted(known.common, ids), len(known.common) - 1)
