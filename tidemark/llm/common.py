@@ -35,6 +35,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` documents at a time to Python in this session.
+
+    The default of 10,000 suits numbers; whole texts of that many documents
+    would fill the memory of a worker. A smaller setting stays as it is.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def class_sample(labelled: DataFrame, label: str, per_class: int, key: str = "doc_id") -> DataFrame:
     """About ``per_class`` keys of each value of ``label`` (all, if there are fewer), chosen by hash.
 
@@ -55,6 +66,7 @@ def sampled_texts(docs: DataFrame, sample: DataFrame, key: str = "doc_id") -> Da
     broadcast and the texts of all other documents stay where they are.
     """
     label = next(c for c in sample.columns if c != key)
+    text_batches(docs.sparkSession)
     texts = docs.select(key, "text").join(F.broadcast(sample), key)
     return texts.groupBy(key, label).agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
 

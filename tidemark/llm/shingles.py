@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tidemark.llm.common import portions
+from tidemark.llm.common import portions, text_batches
 
 COUNT_BLOCK = 1 << 14
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -96,6 +96,7 @@ def hashed_counts(docs: DataFrame, hashes: Callable[[pd.Series], list[np.ndarray
     so that the number of tables follows the cores and not the files.
     """
     spark = docs.sparkSession
+    text_batches(spark)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(buckets, np.int64)

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import in_fold, portions, saved, table
+from tidemark.llm.common import in_fold, portions, saved, table, text_batches
 from tidemark.llm.shingles import WordHasher
 
 CLASSES = 32
@@ -180,6 +180,7 @@ def likelihood(docs: DataFrame, training: Column, most_common: int = 500_000) ->
     of a plain word count with one added. Counts of the ``most_common`` tokens
     travel with the tasks; the others are joined.
     """
+    text_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     learnt = docs.where("training")
     counts = saved(token_counts(learnt), "token-counts")

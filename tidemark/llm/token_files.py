@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import saved, table
+from tidemark.llm.common import saved, table, text_batches
 from tidemark.sources.files import open_store
 from tidemark.sources.lake import workspace
 
@@ -72,6 +72,7 @@ def write_token_files(docs: DataFrame, path: str, ranks: dict[bytes, int]) -> No
             yield pd.Series([np.array(key_header(k) + [t + 1 for t in encode(text or "")], "<u2").tobytes()
                              for k, text in zip(keys.tolist(), texts)])
 
+    text_batches(docs.sparkSession)
     key = F.col("doc_id").cast("string")
     rows = docs.select(key.alias("key"), "text").select(tokenise("key", "text").cast("string").alias("value"))
     rows.write.option("lineSep", "\0\0").text(path)

@@ -58,11 +58,11 @@ def noisy_or(scores: np.ndarray) -> float:
     return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
 
 
-def _telling(bags: list[list[list[str]]], toxic: np.ndarray, evidence: float) -> dict[str, int]:
+def _telling(bags: list[list[str]], toxic: np.ndarray, evidence: float) -> dict[str, int]:
     """Numbered features whose documents are toxic too often for chance, by a log-likelihood ratio of ``evidence``."""
     seen = Counter(), Counter()
-    for bag, label in zip(bags, toxic):
-        seen[int(label)].update({f for sentence in bag for f in sentence})
+    for sentences, label in zip(bags, toxic):
+        seen[int(label)].update({f for w in {w for s in sentences for w in s.split()} for f in word_features(w)})
     share, found = toxic.mean(), []
     for f, bad in seen[1].items():
         clean = seen[0][f]
@@ -79,17 +79,14 @@ def fit(texts: list[str], labels: list[int], rounds: int = 200, rate: float = 0.
 
     Weights stay at or above 0: harmless words around an insult cannot hide it.
     """
-    features = WordCache(word_features)
-    bags, kept = [], []
-    for text, label in zip(texts, labels):
-        if bag := [[f for w in set(s.split()) for f in features[w]] for s in SENTENCE.findall(text.lower())]:
-            bags.append(bag)
-            kept.append(label)
-    toxic = np.array(kept, bool)
+    bags = [(SENTENCE.findall(text.lower()), label) for text, label in zip(texts, labels)]
+    toxic = np.array([label for sentences, label in bags if sentences], bool)
+    bags = [sentences for sentences, _ in bags if sentences]
     if toxic.all() or not toxic.any():  # one label only, or none: nothing can be learnt, so every text scores 0
         return ToxicityModel({}, 0.0)
     use = _telling(bags, toxic, evidence)
-    rows = [[use[f] for f in s if f in use] for bag in bags for s in bag]
+    known = WordCache(lambda w: [use[f] for f in word_features(w) if f in use])
+    rows = [[i for w in set(s.split()) for i in known[w]] for bag in bags for s in bag]
     sentence = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     w_at = np.array([i for r in rows for i in r], np.int64)
     starts = np.cumsum([0, *(len(b) for b in bags)])[:-1]
@@ -108,7 +105,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 200, rate: float = 0.
     return ToxicityModel({f: float(w[i]) for f, i in use.items() if w[i] > 0}, float(bias))
 
 
-def fit_model(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
+def fit_model(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Learn from a hash sample of about ``per_class`` documents of each label (``doc_id``, ``toxic``)."""
     rows = sampled_texts(docs, class_sample(labels, "toxic", per_class)).orderBy("doc_id").toPandas()
     return fit(rows["text"].tolist(), rows["toxic"].tolist())
