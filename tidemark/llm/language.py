@@ -82,7 +82,7 @@ def fit(texts: list[str], langs: list[str], max_words: int = 50_000, longest: in
 class WordVotes:
     """How strongly each word speaks for each language, kept between batches up to ``limit`` words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 1_000_000):
+    def __init__(self, model: LanguageModel, limit: int = 200_000):
         self.model, self.limit = model, limit
         self.clear()
 

@@ -23,7 +23,7 @@ class WordHasher:
     running sum over all bytes gives every word's as a difference.
     """
 
-    def __init__(self, alphanumeric: bool = False, chunk: int = 1 << 20):
+    def __init__(self, alphanumeric: bool = False, chunk: int = 1 << 19):
         byte = np.arange(256)
         small = np.where((byte >= 0x41) & (byte <= 0x5A), byte + 0x20, byte)
         letters = (small >= 0x61) & (small <= 0x7A) | (byte >= 0x30) & (byte <= 0x39) | (byte >= 0x80)
