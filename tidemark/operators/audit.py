@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import dates
+from tidemark.functions.strict_json import from_strict_json
 from tidemark.operators.slices import calendar_frame, days_slice
 
 _NTZ = T.TimestampNTZType()
@@ -170,11 +171,13 @@ def approx_distinct_per_day(df: DataFrame, cursor: str, key: str, lg_k: int = 14
     """Estimated distinct ``key`` values per day with mergeable HLL sketches.
 
     ``lg_k = 14`` gives a relative standard error under 1%; small days are
-    counted exactly from the sketch's list mode.
+    counted exactly from the sketch's list mode. The sketch passes over empty
+    strings, so they are added as one more value.
     """
     return (df.where(F.col(cursor).isNotNull())
             .groupBy(F.to_date(cursor).alias("extract_date"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), lg_k)).cast("double").alias("approx")))
+            .agg((F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), lg_k))
+                  + F.coalesce(F.max((F.col(key).cast("string") == "").cast("int")), F.lit(0))).cast("double").alias("approx")))
 
 
 def lag_quantiles(df: DataFrame, cursor: str, arrived: str,
@@ -195,7 +198,8 @@ def json_key_profile(df: DataFrame, cursor: str, json_col: str) -> DataFrame:
     Text that is not a JSON object (null, empty, truncated) is skipped; ``{}``
     parses with no keys.
     """
-    keys = F.array_distinct(F.json_object_keys(F.col(json_col)))
+    whole = from_strict_json(F.col(json_col), T.MapType(T.StringType(), T.StringType()))
+    keys = F.when(whole.isNotNull(), F.array_distinct(F.json_object_keys(F.col(json_col))))
     return (df.where(F.col(cursor).isNotNull())
             .select(F.to_date(cursor).alias("extract_date"), F.explode(keys).alias("attr_key"))
             .groupBy("extract_date", "attr_key").agg(F.count(F.lit(1)).alias("rows_with_key")))

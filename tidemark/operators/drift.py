@@ -14,6 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.files import open_store
+
 FILE_SCHEMA_COLUMNS = "path string, extract_date date, column_name string, data_type string"
 
 _DATE_RE = re.compile(r"extract_date=(\d{4}-\d{2}-\d{2})")
@@ -23,7 +25,6 @@ def _footers(batches):
     import datetime as dt
 
     import pandas as pd
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
     for batch in batches:
@@ -31,7 +32,7 @@ def _footers(batches):
         for path in batch["path"]:
             m = _DATE_RE.search(path)
             day = dt.date.fromisoformat(m.group(1)) if m else None
-            fs, inner = pafs.FileSystem.from_uri(path if "://" in path else path.replace("file:", "file://", 1))
+            fs, inner = open_store(path)
             with fs.open_input_file(inner) as fh:
                 schema = pq.read_schema(fh)
             for f in schema:

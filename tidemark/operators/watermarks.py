@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.strict_json import from_strict_json
 from tidemark.functions.dates import as_date
 
 KEYS = ["source", "table_name"]
@@ -162,7 +163,7 @@ def import_documents(docs: DataFrame) -> DataFrame:
     """
     parsed = docs.select(
         "version_id", "object_key", "written_at",
-        F.from_json("body", DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc"),
+        from_strict_json(F.col("body"), DOCUMENT_SCHEMA).alias("doc"),
     )
     ok = parsed.where(F.col("doc").isNotNull()).select(
         "version_id", "object_key", "written_at",
@@ -207,7 +208,7 @@ def current_from_documents(docs: DataFrame, check: bool = True) -> DataFrame:
     """
     rows = import_documents(latest_documents(docs))
     if check:
-        broken = rows.where(~F.col("parsed")).select("object_key").limit(10).collect()
+        broken = rows.where(~F.col("parsed")).select("object_key").collect()
         if broken:
             raise StateUnreadable(f"latest state document cannot be parsed: {[r[0] for r in broken]}")
     return rows.where("parsed").select(*KEYS, "last_processed_date")

@@ -41,9 +41,13 @@ def run_config(spark: SparkSession, configs: DataFrame, config_name: str, lake_r
     """Run every valid table of one config document; return the runs of all tables.
 
     A table without state starts the day after its source's ``historic_date``
-    when the document gives one, else after its earliest cursor date.
+    when the document gives one, else after its earliest cursor date. Entries
+    that cannot run come back as failed runs; a document that is absent, broken
+    or without any valid table raises.
     """
     sources = cfg.load_sources(configs, config_name)
+    if not sources:
+        raise ValueError(f"config {config_name!r} is absent, broken or has no valid table")
     house = extract.Lakehouse(lake_root)
     providers = {}
     for source in sources:
@@ -52,12 +56,12 @@ def run_config(spark: SparkSession, configs: DataFrame, config_name: str, lake_r
         else:
             providers[source.name] = JdbcTables(spark, source, user=user, password=password)
     specs = [t for s in sources for t in s.tables]
-    if not template:
-        specs = [cfg.TableSpec(t.source, t.table_name, t.relation, t.cursor, None, t.min_date_query,
-                               t.historic_date, t.database_type) for t in specs]
-    return extract.extract_many(spark, specs, lambda s: providers[s.source], house, run_date,
+    runs = extract.extract_many(spark, specs, lambda s: providers[s.source], house, run_date,
                                 parallelism=parallelism, raise_errors=False, use_historic=True,
                                 batch_days=batch_days, template=template)
+    return runs + [
+        extract.TableRun(source, name, house.lake(source, name), error=ValueError(f"invalid entry, dialect {dialect!r}"))
+        for source, name, dialect in cfg.invalid_entries(configs, config_name)]
 
 
 def compact_state(spark: SparkSession, lake_root: str, max_files: int) -> bool:
@@ -92,8 +96,13 @@ def main(argv: list[str] | None = None) -> int:
     runs = run_config(spark, read_configs(spark, args.configs), args.config_name, args.lake,
                       dt.date.fromisoformat(args.run_date), args.tables, args.user, password,
                       args.batch_days, args.template, args.parallelism)
-    extract.manifest(spark, [r for r in runs if r.error is None]).orderBy(
-        "source", "table_name", "extract_date").show(1000, truncate=False)
+    manifest = f"{args.lake.rstrip('/')}/manifests/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    extract.manifest(spark, [r for r in runs if r.error is None]).write.parquet(manifest)
+    print(f"manifest of every day: {manifest}")
+    for r in runs:
+        if r.error is None:
+            rows = sum(b.row_count for b in r.batches)
+            print(f"{r.source}.{r.table_name}: {rows} rows, watermark {r.watermark_before} -> {r.watermark_after}")
     compact_state(spark, args.lake, args.compact_after)
     failed = [r for r in runs if r.error is not None]
     for r in failed:

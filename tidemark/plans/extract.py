@@ -29,7 +29,7 @@ from tidemark.functions import dates
 from tidemark.operators import sinks
 from tidemark.operators.slices import days_slice, with_partition_keys
 from tidemark.operators.watermarks import StateStore
-from tidemark.sources.config import TableSpec, bind_day
+from tidemark.sources.config import TableSpec, bind_day, is_day_slice
 from tidemark.sources.lake import read_lake, table_path
 from tidemark.sources.tables import Tables
 
@@ -212,6 +212,10 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
     committed batch. A run with nothing pending reads and writes nothing.
     ``stop_after_batches`` ends the run early (the rest waits for the next run).
 
+    A configured query that does more than slice the table by day is run as
+    written, once per day in batches of 31 days; stretches of days on which its
+    relation has no rows are passed over. ``template`` runs any query so.
+
     When the range is cut into several cursor-mode batches, one scan of the
     cursor column first finds the days that hold rows. Batches without rows
     then cost no scan or write: stale partitions they cover are cleared, and a
@@ -229,6 +233,9 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
         watermark = seed_date(spec, tables, use_historic)
         if watermark is None:
             return run
+    own_query = spec.data_query is not None and not is_day_slice(spec.data_query)
+    seek_days = not template
+    template = template or own_query
     if template and batch_days is None:
         batch_days = 31
     batches = plan_batches(watermark, run_date, batch_days)
@@ -239,7 +246,7 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
         return run
     present = lake_days(spark, lake, batches[0].first, batches[-1].last)
     data_days = None
-    if len(batches) > 1 and not template:
+    if len(batches) > 1 and seek_days:
         data_days = days_with_rows(spec, tables, batches[0].first, batches[-1].last)
     uncommitted = None
     for batch in batches:

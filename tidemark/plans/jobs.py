@@ -70,7 +70,9 @@ def config_specs(spark: SparkSession, tables_dir: str, config_name: str = ACTIVE
 
 
 def cursor_mode(spec: cfg.TableSpec) -> cfg.TableSpec:
-    """The spec with its day query dropped, so it is extracted as one range scan."""
+    """The spec without a day query that only slices the table, so it is extracted as one range scan."""
+    if spec.data_query is not None and not cfg.is_day_slice(spec.data_query):
+        return spec
     return cfg.TableSpec(spec.source, spec.table_name, spec.relation, spec.cursor, None,
                          spec.min_date_query, spec.historic_date, spec.database_type)
 
@@ -166,7 +168,7 @@ def lake_current_snapshot(spark: SparkSession, tables_dir: str,
                           as_of=dt.datetime(2024, 4, 1)) -> DataFrame:
     """From the change-capture lake of ``call_logs``, each call's latest revision as of an instant."""
     src, lake = _call_log_lake(spark, tables_dir)
-    payload = lake.select(*src.columns)
+    payload = lake.where(F.col("extract_date") <= F.lit(as_of.date())).select(*src.columns)
     return history.state_as_of(payload, "call_id", "revision", "updated_at", as_of)
 
 
@@ -174,7 +176,7 @@ def current_state_upsert(spark: SparkSession, tables_dir: str, as_of=dt.datetime
                          first=dt.date(2024, 4, 1), last=dt.date(2024, 4, 7)) -> DataFrame:
     """Merge a week of landed ``call_logs`` slices into the current-state table by ``call_id``."""
     src, lake = _call_log_lake(spark, tables_dir)
-    payload = lake.select(*src.columns)
+    payload = lake.where(F.col("extract_date") <= F.lit(max(as_of.date(), last))).select(*src.columns)
     current_path = workspace(spark, "current") + "/call_logs_current"
     history.state_as_of(payload, "call_id", "revision", "updated_at", as_of).write.parquet(current_path + "/v0")
     current = spark.read.parquet(current_path + "/v0")
@@ -373,8 +375,9 @@ def null_cursor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     named = {n: (SOURCES[n], t.table(n), CURSORS[n]) for n in GROWING_TABLES}
     path = workspace(spark, "quarantine") + "/null_cursor"
-    audit.null_cursor_rows(named).write.partitionBy("source", "table_name").parquet(path)
-    return spark.read.parquet(path).select("source", "table_name", "row_key", "row_json")
+    rows = audit.null_cursor_rows(named)
+    rows.write.partitionBy("source", "table_name").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select("source", "table_name", "row_key", "row_json")
 
 
 def last_second_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,16 @@ _MIN_RE = re.compile(r"\bmin\s*\(\s*([A-Za-z_][\w$\"]*)\s*\)", re.IGNORECASE)
 _BOUND_RE = re.compile(r"([A-Za-z_][\w$\"]*)\s*>=\s*(?:TO_DATE\s*\(\s*)?'\{read_data_of_date\}")
 
 
+_DAY_SLICE_RE = re.compile(
+    r"\s*select\s+\*\s+from\s+[\w.$\"]+\s+where\s+([\w$\"]+)\s*>=\s*{0}\s+and\s+\1\s*<=?\s*{0}\s*;?\s*".replace(
+        "{0}", r"(?:to_date\s*\(\s*)?'\{read_data_of_date\}[ \d:]*'(?:\s*,\s*'[^']*'\s*\))?"), re.IGNORECASE)
+
+
+def is_day_slice(data_query: str | None) -> bool:
+    """Whether a day query selects all columns of one relation between two bounds of the day, and nothing else."""
+    return data_query is not None and _DAY_SLICE_RE.fullmatch(data_query) is not None
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """One configured table: identity ``(source, table_name)`` plus how to read it."""
@@ -144,7 +154,7 @@ def parse_configs(configs: DataFrame) -> DataFrame:
         F.when(is_object, as_pair.getField("data_query")).otherwise(F.col("entry")).alias("data_query"),
         F.when(is_object, as_pair.getField("min_date_query")).alias("min_date_query"),
         "schedule_time", "historic_date",
-        (F.col("database_type").isin(*KNOWN_DIALECTS)
+        (F.coalesce(F.col("database_type").isin(*KNOWN_DIALECTS), F.lit(False))
          & F.col("table_name").isNotNull()).alias("valid"),
     )
     broken = sources.where(F.col("sources").isNull()).select(
@@ -210,5 +220,11 @@ def load_sources(configs: DataFrame, config_name: str) -> list[SourceSpec]:
     return specs
 
 
+def invalid_entries(configs: DataFrame, config_name: str) -> list[tuple[str, str, str]]:
+    """``(source, table_name, database_type)`` of the configured tables that cannot run; '' where a part is missing."""
+    rows = parse_configs(configs.where(F.col("config_name") == config_name)).where("not valid")
+    return [tuple(x or "" for x in r) for r in rows.select("source", "table_name", "database_type").collect()]
+
+
 def load_tables(configs: DataFrame, config_name: str) -> list[TableSpec]:
     return [t for s in load_sources(configs, config_name) for t in s.tables]
