@@ -221,3 +221,38 @@ def test_empty_last_days_still_advance_the_watermark(spark, edges):
     counts = _counts(spark, run)
     assert [counts[D(2024, 3, d)] for d in range(3, 9)] == [1, 0, 0, 0, 0, 0]
     assert house.state(spark).current("app", "edges") == D(2024, 3, 8)
+
+
+def test_every_batch_is_committed_even_without_rows(spark, edges):
+    house = _house(spark)
+    spec = TableSpec("app", "edges", "edges", "created_at")
+    run = extract.incremental_extract(spark, spec, FrameTables(spark, {"edges": edges}), house, D(2024, 3, 9), batch_days=1)
+    commits = sorted(r.last_processed_date for r in house.state(spark).history().collect())
+    assert commits == [b.last for b in run.batches] and len(commits) > 6
+
+
+def test_a_lake_reads_back_after_a_column_was_widened_added_or_dropped(spark):
+    lake = workspace(spark, "retyped") + "/t"
+    days = ["SELECT 1 AS id, 'a' AS gone, TIMESTAMP_NTZ '2024-01-01 08:00:00' AS at",
+            "SELECT 5000000000L AS id, TIMESTAMP_NTZ '2024-01-02 08:00:00' AS at, 2.5D AS extra"]
+    for rows in map(spark.sql, days):
+        sinks.land_days(rows, "at", lake)
+    back = read_lake(spark, lake, schema=spark.sql(days[1]).schema)
+    assert sorted((r.id, r.extra, r.extract_date) for r in back.collect()) == [
+        (1, None, D(2024, 1, 1)), (5000000000, 2.5, D(2024, 1, 2))]
+
+
+def test_a_replay_of_days_far_apart_skips_what_lies_between(spark, edges):
+    asked = []
+
+    class Recorded(FrameTables):
+        def scan(self, relation, cursor, first, last):
+            asked.append((first, last))
+            return super().scan(relation, cursor, first, last)
+
+    spec = TableSpec("app", "edges", "edges", "created_at")
+    lake = workspace(spark, "far-apart") + "/edges"
+    days = [D(2024, 3, 1), D(2024, 2, 29), D(2024, 3, 3)]
+    counts = extract.replay_days(spark, spec, Recorded(spark, {"edges": edges}), lake, days)
+    assert asked == [(D(2024, 2, 29), D(2024, 3, 1)), (D(2024, 3, 3), D(2024, 3, 3))]
+    assert read_lake(spark, lake, schema=edges.schema).count() == sum(counts.values()) > 0

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 
-from tidemark.operators.watermarks import StateStore
+import pytest
+from tidemark.operators.watermarks import StateStore, StateUnreadable, export_documents, take_over, write_documents
 from tidemark.plans import jobs
+from tidemark.sources.files import write_text
 
 D = dt.date
 
@@ -61,3 +64,34 @@ def test_state_compaction_job_resumes_through_the_snapshot(spark, sf):
     assert row.snapshot_date == jobs.STATE_RUN_DATE - dt.timedelta(days=1)
     assert row.last_processed_date == jobs.RUN_DATE - dt.timedelta(days=1)
     assert row.commits >= 2
+
+
+def test_names_that_spark_would_hide_or_split_keep_their_watermark(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path / "state"))
+    entries = [("_crm", "_calls", D(2024, 1, 5)), ("a/b", "c d%{x}", D(2024, 1, 6))]
+    store.commit(entries)
+    assert sorted(tuple(r) for r in store.read().collect()) == entries
+    store.compact()
+    assert [store.current(s, t) for s, t, _ in entries] == [d for *_, d in entries]
+
+
+def test_published_documents_start_another_store_and_leave_other_sources_alone(spark, tmp_path):
+    root = str(tmp_path / "documents")
+    store = StateStore(spark, str(tmp_path / "state"))
+    store.commit([("_crm", "calls", D(2024, 1, 5)), ("shop", "orders", D(2024, 2, 1))])
+    write_documents(export_documents(store.read()), root)
+    assert json.loads((tmp_path / "documents/shop/shop_last_processed_dates.json").read_text()) == {
+        "shop": {"orders": {"last_processed_date": "2024-02-01"}}}
+
+    other = StateStore(spark, str(tmp_path / "other"))
+    other.commit([("shop", "orders", D(2024, 3, 1))])
+    take_over(other, root, ["_crm", "shop", "absent"])
+    assert sorted(tuple(r) for r in other.read().collect()) == [("_crm", "calls", D(2024, 1, 5)), ("shop", "orders", D(2024, 3, 1))]
+    assert other.history().count() == 2
+
+    write_documents(export_documents(other.read().where("source = 'shop'")), root)
+    assert (tmp_path / "documents/_crm/_crm_last_processed_dates.json").exists()
+    # A document cut short, made up for this test.
+    write_text(spark, f"{root}/shop/shop_last_processed_dates.json", '{"shop": {"orders"')
+    with pytest.raises(StateUnreadable):
+        take_over(other, root, ["shop"])

@@ -122,3 +122,10 @@ def calendar(first: dt.date | Column, last: dt.date | Column, name: str = "extra
     return F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).otherwise(
         F.array().cast("array<date>")
     )
+
+
+def stretches(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of every run of consecutive days among sorted distinct ``days``."""
+    starts = [d for i, d in enumerate(days) if i == 0 or d - days[i - 1] > dt.timedelta(days=1)]
+    ends = [d for i, d in enumerate(days) if i == len(days) - 1 or days[i + 1] - d > dt.timedelta(days=1)]
+    return list(zip(starts, ends))

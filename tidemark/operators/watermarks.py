@@ -1,7 +1,7 @@
 """Watermark state: the last fully landed day of every ``(source, table_name)``.
 
-State is kept as append-only Parquet, one folder per table, each commit one
-row. The current watermark of a table is the greatest committed date, so a
+State is append-only, one folder per table, each commit a row in a small JSON
+file written without a Spark job. The current watermark of a table is the greatest committed date, so a
 watermark never moves backwards and two tables committing at the same time
 never overwrite each other's entries.
 
@@ -17,12 +17,16 @@ the greatest-date fold makes harmless. Commit files are never removed.
 The per-source JSON document ``{source: {table: {"last_processed_date":
 "yyyy-MM-dd"}}}`` is an exchange format: ``import_documents`` and
 ``current_from_documents`` read saved versions of it, ``export_documents``
-publishes the state in that shape.
+states the watermarks in that shape. ``take_over`` starts a store from the
+documents below a folder and ``write_documents`` publishes them there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +35,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.strict_json import from_strict_json
 from tidemark.functions.dates import as_date
+from tidemark.sources.files import read_text, write_text
 
 KEYS = ["source", "table_name"]
 
@@ -64,14 +69,18 @@ def state_frame(spark: SparkSession, entries) -> DataFrame:
 
 
 class StateStore:
-    """Append-only watermark state under ``root/<source>/<table_name>/``."""
+    """Append-only watermark state under ``root/source=<source>/table=<table_name>/``.
+
+    Names are percent-encoded, and the prefixes keep folders visible whose
+    names start with ``_``, which Spark would pass over.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _path(self, source: str, table_name: str) -> str:
-        return f"{self.root}/{source}/{table_name}"
+        return f"{self.root}/source={quote(source, safe='')}/table={quote(table_name, safe='')}"
 
     def _commits(self, path: str | None = None, after_ms: int | None = None) -> DataFrame:
         """Commit rows under ``path`` (default: every table), only files modified after ``after_ms``."""
@@ -80,7 +89,7 @@ class StateStore:
             since = dt.datetime.fromtimestamp(after_ms // 1000, dt.timezone.utc)
             reader = reader.option("timeZone", "UTC").option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S"))
         try:
-            return reader.parquet(path or self.root)
+            return reader.json(path or self.root)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
@@ -137,17 +146,19 @@ class StateStore:
                 .groupBy(*KEYS).agg(F.max("last_processed_date").alias("last_processed_date")))
 
     def commit(self, entries) -> None:
-        """Append ``(source, table_name, date)`` entries, one folder per table."""
+        """Append ``(source, table_name, date)`` entries, one file each."""
         for source, table_name, day in entries:
-            if day is None:
-                continue
-            row = self.spark.range(0, 1, 1, 1).select(
-                F.lit(source).alias("source"),
-                F.lit(table_name).alias("table_name"),
-                F.lit(as_date(day)).alias("last_processed_date"),
-                F.current_timestamp().alias("committed_at"),
-            )
-            row.write.mode("append").parquet(self._path(source, table_name))
+            if day is not None:
+                self.commit_days(source, table_name, [day])
+
+    def commit_days(self, source: str, table_name: str, days) -> None:
+        """Append several dates of one table, in order, as one file with a row for each."""
+        lines = []
+        for day in days:
+            now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+            lines.append(json.dumps({"source": source, "table_name": table_name,
+                                     "last_processed_date": as_date(day).isoformat(), "committed_at": now}) + "\n")
+        write_text(self.spark, f"{self._path(source, table_name)}/{uuid.uuid4().hex}.json", "".join(lines))
 
     def commit_frame(self, state: DataFrame) -> None:
         """Append every row of a state frame (small control data)."""
@@ -214,8 +225,11 @@ def current_from_documents(docs: DataFrame, check: bool = True) -> DataFrame:
     return rows.where("parsed").select(*KEYS, "last_processed_date")
 
 
+DOCUMENT_KEY = "%s/%s_last_processed_dates.json"
+
+
 def document_key(source: F.Column) -> F.Column:
-    return F.format_string("%s/%s_last_processed_dates.json", source, source)
+    return F.format_string(DOCUMENT_KEY, source, source)
 
 
 def export_documents(state: DataFrame) -> DataFrame:
@@ -238,8 +252,29 @@ def export_documents(state: DataFrame) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, root: str) -> None:
-    """Write each source's document as text under ``root/source=<source>/``."""
-    documents.select("source", "doc").write.mode("overwrite").partitionBy("source").text(root)
+    """Write each source's document to its key below ``root``; those of other sources stay as they are."""
+    for key, doc in documents.select("object_key", "doc").collect():
+        write_text(documents.sparkSession, f"{root.rstrip('/')}/{key}", doc)
+
+
+def read_documents(spark: SparkSession, root: str, sources) -> DataFrame:
+    """The documents that these sources have below ``root``: source, object_key, doc."""
+    keys = [(source, DOCUMENT_KEY % (source, source)) for source in sources]
+    found = [(source, key, read_text(spark, f"{root.rstrip('/')}/{key}")) for source, key in keys]
+    return spark.createDataFrame([f for f in found if f[2] is not None], "source string, object_key string, doc string")
+
+
+def take_over(store: StateStore, root: str, sources) -> None:
+    """Commit the dates of the sources' documents below ``root`` that are later than the store's own.
+
+    Raises ``StateUnreadable`` when a document is not valid JSON, so that a
+    damaged one never looks like a table that was not loaded yet.
+    """
+    docs = read_documents(store.spark, root, sources).select(
+        F.lit("current").alias("version_id"), "object_key", F.current_timestamp().alias("written_at"), F.col("doc").alias("body"))
+    known = store.read().withColumnRenamed("last_processed_date", "known")
+    later = F.col("known").isNull() | (F.col("last_processed_date") > F.col("known"))
+    store.commit_frame(current_from_documents(docs).join(known, KEYS, "left").where(later))
 
 
 def min_cursor_dates(frames) -> DataFrame:

@@ -21,6 +21,7 @@ import bisect
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,10 +219,10 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
 
     When the range is cut into several cursor-mode batches, one scan of the
     cursor column first finds the days that hold rows. Batches without rows
-    then cost no scan or write: stale partitions they cover are cleared, and a
-    stretch of empty batches is committed once, before the next batch that
-    lands rows (or at the end), since an empty batch has nothing to lose on a
-    restart.
+    then cost no scan or write: stale partitions they cover are cleared. Every
+    batch is committed as its own row. Those of a stretch of empty batches are
+    written together, before the next batch that lands rows, since nothing is
+    done between them that a restart would repeat.
     """
     run_date = dates.as_date(run_date)
     state = house.state(spark)
@@ -248,24 +249,24 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
     data_days = None
     if len(batches) > 1 and seek_days:
         data_days = days_with_rows(spec, tables, batches[0].first, batches[-1].last)
-    uncommitted = None
+    finished = []
     for batch in batches:
         if data_days is None or _any_between(data_days, batch.first, batch.last):
-            if uncommitted is not None:
-                state.commit([(spec.source, spec.table_name, uncommitted)])
+            if finished:
+                state.commit_days(spec.source, spec.table_name, finished)
             land_batch(spark, spec, tables, lake, batch, template, drop_last_second, present, rebalance)
-            state.commit([(spec.source, spec.table_name, batch.last)])
-            uncommitted = None
+            state.commit_days(spec.source, spec.table_name, [batch.last])
+            finished = []
         else:
             if _any_between(present, batch.first, batch.last):
                 stale = [d for d in present if batch.first <= d <= batch.last]
                 sinks.clear_days(tables.scan(spec.relation, spec.cursor, batch.first, batch.last),
                                  lake, stale)
-            uncommitted = batch.last
+            finished.append(batch.last)
         run.batches.append(batch)
         run.watermark_after = batch.last
-    if uncommitted is not None:
-        state.commit([(spec.source, spec.table_name, uncommitted)])
+    if finished:
+        state.commit_days(spec.source, spec.table_name, finished)
     if run.watermark_after is None:
         run.watermark_after = run.watermark_before
     return run
@@ -317,7 +318,9 @@ def replay_days(spark: SparkSession, spec: TableSpec, tables: Tables, lake: str,
                 template: bool = False, drop_last_second: bool = False) -> dict:
     """Re-extract the given finished days and replace exactly those partitions.
 
-    A day whose new result is empty is cleared. The watermark is not touched.
+    Each stretch of consecutive days is one range scan, so days far apart do not
+    read what lies between. A day whose new result is empty is cleared. The
+    watermark is not touched.
     Returns the rows each replayed day now holds.
     """
     wanted = sorted({dates.as_date(d) for d in days})
@@ -330,9 +333,9 @@ def replay_days(spark: SparkSession, spec: TableSpec, tables: Tables, lake: str,
             rows = rows.unionByName(p)
         sinks.replace_days(rows, "extract_date", lake, wanted)
     else:
-        source = tables.scan(spec.relation, spec.cursor, wanted[0], wanted[-1])
-        rows = days_slice(source, spec.cursor, wanted[0], wanted[-1], drop_last_second)
-        sinks.replace_days(rows, spec.cursor, lake, wanted)
+        parts = [days_slice(tables.scan(spec.relation, spec.cursor, first, last), spec.cursor, first, last, drop_last_second)
+                 for first, last in dates.stretches(wanted)]
+        sinks.replace_days(reduce(DataFrame.unionByName, parts), spec.cursor, lake, wanted)
     counts = day_counts(spark, lake, wanted[0], wanted[-1])
     return {d: counts.get(d, 0) for d in wanted}
 

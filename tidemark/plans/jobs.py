@@ -267,8 +267,7 @@ def watermark_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = watermarks.export_documents(_current_state(spark, tables_dir))
     root = workspace(spark, "state-docs")
     watermarks.write_documents(docs, root)
-    written = spark.read.option("basePath", root).text(root).select("source", F.col("value").alias("doc"))
-    return written.select("source", watermarks.document_key(F.col("source")).alias("object_key"), "doc")
+    return watermarks.read_documents(spark, root, [r[0] for r in docs.select("source").collect()])
 
 
 def _legacy_tables(spark: SparkSession, tables_dir: str) -> tuple[FolderTables, list[cfg.TableSpec]]:

@@ -43,20 +43,24 @@ def read_lake(spark: SparkSession, lake: str, schema: T.StructType | None = None
               merge_schema: bool = True) -> DataFrame:
     """Read a lake folder as one table, pruned to ``first`` .. ``last`` when given.
 
-    Day queries select every column, so days landed after a column was added
-    hold it and older days do not: the file schemas are merged (a parallel
-    read of the footers), and a column missing from a day reads as null.
-    ``merge_schema=False`` skips that for reads that need no payload columns,
-    such as counts. A folder that does not exist yet reads as an empty table
-    of ``schema`` (payload columns plus the partition columns); without a
-    schema it raises.
+    With a ``schema`` (of the payload columns) no file is opened to plan the
+    read: a column that a day lacks reads as null, and one that Parquet can
+    widen, such as int to bigint, reads in the wider type. A change that it
+    cannot widen, such as int to string, fails when such a day is read.
+
+    Without one the file schemas are merged, which reads every footer of the
+    lake and raises if a column changed its type. ``merge_schema=False`` skips
+    that for reads that need no payload columns, such as counts.
+
+    A folder that does not exist yet reads as an empty table of ``schema``;
+    without a schema it raises.
     """
+    reader = spark.read.option("basePath", lake)
     try:
-        df = (spark.read.option("basePath", lake)
-              .option("mergeSchema", "true" if merge_schema else "false").parquet(lake))
         if schema is not None:
-            want = lake_schema(schema)
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in want.fields])
+            df = reader.schema(lake_schema(schema)).parquet(lake)
+        else:
+            df = reader.option("mergeSchema", "true" if merge_schema else "false").parquet(lake)
     except AnalysisException as err:
         if schema is None or "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
