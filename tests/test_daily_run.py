@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from conftest import data_dir
+from tidemark.operators import watermarks
 from tidemark.plans import daily, extract
 from tidemark.sources.lake import workspace
 
@@ -39,3 +40,19 @@ def test_daily_run_compacts_state_once_reads_open_too_many_files(spark, tmp_path
     assert daily.compact_state(spark, root, max_files=2)
     assert any("_snapshots" in f for f in state.state_rows().inputFiles())
     assert state.current("s", "a") == dt.date(2024, 1, 3)
+
+
+def test_daily_run_resumes_from_state_documents_and_publishes_them(spark, tmp_path):
+    sf = data_dir("sf0.001")
+    configs = daily.read_configs(spark, f"{sf}/source_configs.parquet")
+    root = str(tmp_path / "documents")
+    entries = [("telephony", "call_logs"), ("ordering", "work_orders"), ("ordering", "order_status"),
+               ("backoffice", "case_updates"), ("backoffice", "departments")]
+    state = watermarks.state_frame(spark, [(s, t, dt.date(2024, 6, 28)) for s, t in entries])
+    watermarks.write_documents(watermarks.export_documents(state), root)
+    runs = daily.run_config(spark, configs, "prod_active", workspace(spark, "taken-over"), dt.date(2024, 7, 1),
+                            tables_dir=sf, state_documents=root)
+    assert all(r.error is None and r.watermark_before == dt.date(2024, 6, 28) for r in runs)
+    again = daily.run_config(spark, configs, "prod_active", workspace(spark, "moved-on"), dt.date(2024, 7, 1),
+                             tables_dir=sf, state_documents=root)
+    assert all(r.watermark_before == dt.date(2024, 6, 30) and not r.batches for r in again)
