@@ -166,6 +166,13 @@ def test_likelihood_counts_and_probabilities(spark, odd_rows):
         assert all(r.score < 0 for r in got)
 
 
+def test_likelihood_tells_words_of_one_class_by_their_context(spark):
+    """Both nouns end alike and are equally common; only the colour before them differs."""
+    docs = documents(spark, [(i, ("red old kastone", "blue old mistone")[i % 2]) for i in range(400)] + [(900, "red old kastone"), (901, "red old mistone")])
+    score = {r.doc_id: r.score for r in text_likelihood.likelihood(docs, F.col("doc_id") < 900).collect()}
+    assert score[900] > score[901] + 0.1
+
+
 def test_toxic_sentences_are_found_from_document_labels():
     rng = random.Random(5)
     texts, labels = [], []

@@ -1,10 +1,15 @@
 """Language-model scores: a hashed maximum-entropy model with a class-factored softmax.
 
-``P(word | context) = P(class | context) * P(word | class)``. A word's class
-comes from its last letters. The class is predicted from hashed features of the
-context: the previous word, the one before it (a skip feature) and the pair of
-both. Within a class, words follow their counts in the training texts, and one
-count is kept for all unseen words, so that every distribution sums to one.
+``P(word | context) = P(class | context) * P(word | class, context)``. A word's
+class comes from its last letters. Within a class, the commonest words are
+dealt into groups, and a word is found by two more choices: its group, then the
+word. Each choice is a softmax over hashed features of the context: the previous
+word, the one before it (a skip feature) and the pair of both. It starts from
+the training counts, so a context that taught nothing leaves them as they are.
+
+All other words of a class form one group, in which they follow their counts.
+One count is kept there for all unseen words, so that every distribution sums
+to one.
 
 The counts cover every training text. The feature weights are fitted on all of
 them too: in each round every task walks through its share of the documents by
@@ -28,10 +33,11 @@ from tidemark.llm.common import in_fold, portions, saved, table, text_batches
 from tidemark.llm.shingles import WordHasher
 
 CLASSES = 32
-ROWS = 1 << 13
+ROWS = 1 << 15
 FEATURES = 3
 END = 0  # the end mark: class 0, which no word has
 BATCH = 16384
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens:
@@ -50,43 +56,109 @@ class Tokens:
         return np.insert(ids, np.cumsum(sizes), END), np.cumsum(sizes + 1)
 
 
-def context_features(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token's context; a text starts after two end marks."""
+def context_keys(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the features of each token's context; a text starts after two end marks."""
     one = np.concatenate([[np.uint64(END)], tokens[:-1]]) if len(tokens) else tokens
     one[ends[:-1]] = END
     two = np.concatenate([[np.uint64(END)], one[:-1]]) if len(tokens) else tokens
     two[ends[:-1]] = END
-    mix = np.uint64(0x9E3779B97F4A7C15)
-    keys = one * mix, (two + np.uint64(1)) * mix, (one * mix ^ two) * mix
-    return np.stack([(k >> np.uint64(51)).astype(np.int64) + i * ROWS for i, k in enumerate(keys)])
-
-
-def class_weights(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Unnormalised probabilities of all classes, a row per token. Fitted weights are far from overflow."""
-    z = weights[features[0]]
-    for f in features[1:]:
-        z += weights[f]
-    return np.exp(np.clip(z, -60, 60, out=z), out=z)
-
-
-def learn(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One gradient step per ``BATCH`` tokens, in place. ``seen`` counts how often each row was used."""
-    for i in range(0, len(classes), BATCH):
-        f, c = features[:, i : i + BATCH], classes[i : i + BATCH]
-        step = class_weights(weights, f)
-        step /= step.sum(axis=1, keepdims=True)
-        step[np.arange(len(c)), c] -= 1
-        for k, rows in enumerate(f):
-            own = slice(k * ROWS, (k + 1) * ROWS)
-            rows = rows - k * ROWS
-            n = np.bincount(rows, minlength=ROWS).astype(np.float32)
-            cells = (rows[:, None] * CLASSES + np.arange(CLASSES)).ravel()
-            slope = np.bincount(cells, step.ravel(), ROWS * CLASSES).astype(np.float32).reshape(ROWS, CLASSES)
-            seen[own] += n
-            weights[own] -= slope * (rate / np.sqrt(np.maximum(seen[own] * n, 1)))[:, None]
-
-
-def fit_weights(docs: DataFrame, rounds: int = 2, rate: float = 0.5) -> np.ndarray:
+    return np.stack([one * MIX, (two + np.uint64(1)) * MIX, (one * MIX ^ two) * MIX])
+
+
+@dataclass
+class WordTree:
+    """The choices that lead to a word: its class, its group in the class, the word in its group.
+
+    Choice 0 is the class, choice ``1 + c`` the group in class ``c``, and
+    ``CLASSES * (1 + c) + g`` the word in group ``g``. Group 0 holds the words
+    that have no choice of their own. ``start`` has the log counts of all
+    branches of each choice, ``words`` the words with an own choice in order,
+    ``places`` the group and branch of each and ``rest`` the count of group 0.
+    """
+
+    words: np.ndarray
+    places: np.ndarray
+    start: np.ndarray
+    rest: np.ndarray
+
+    @classmethod
+    def of(cls, known: WordCounts) -> WordTree:
+        classes = (known.common % np.uint64(CLASSES)).astype(np.int64)
+        order = np.lexsort((known.common, -known.common_n, classes))
+        classes = classes[order]
+        rank = np.arange(len(order)) - np.searchsorted(classes, classes)
+        own = (rank < (CLASSES - 1) * CLASSES) & (classes != END)
+        order, classes, places = order[own], classes[own], rank[own] + CLASSES
+        n = known.common_n[order] + 1.0
+        sizes = np.zeros((CLASSES * (CLASSES + 1), CLASSES))
+        sizes[0] = known.class_tokens + known.class_distinct + 1
+        sizes[0, END] = known.class_tokens[END] + 1  # no unseen token shares the end mark's class
+        sizes[CLASSES * (1 + classes) + places // CLASSES, places % CLASSES] = n
+        groups = np.bincount(classes * CLASSES + places // CLASSES, n, CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+        rest = groups[:, 0] = sizes[0] - groups.sum(axis=1)
+        sizes[1 : 1 + CLASSES] = groups
+        start = np.where(sizes > 0, np.log(np.maximum(sizes, 1) / np.maximum(sizes.sum(axis=1, keepdims=True), 1)), -40)
+        by_word = np.argsort(known.common[order])
+        return cls(known.common[order][by_word], places[by_word], start.astype(np.float32), rest)
+
+    def choices(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The position in ``ids``, the choice and the branch taken, for all choices that lead to these tokens."""
+        classes = (ids % np.uint64(CLASSES)).astype(np.int64)
+        places = np.zeros(len(ids), np.int64)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, ids), len(self.words) - 1)
+            places = np.where(self.words[at] == ids, self.places[at], 0)
+        inner, own = np.flatnonzero(classes != END), np.flatnonzero(places)
+        groups = places // CLASSES
+        return (np.concatenate([np.arange(len(ids)), inner, own]),
+                np.concatenate([np.zeros(len(ids), np.int64), 1 + classes[inner], CLASSES * (1 + classes[own]) + groups[own]]),
+                np.concatenate([classes, groups[inner], places[own] % CLASSES]))
+
+
+def feature_rows(keys: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """Rows of the weight table, one for each feature of a context at a choice."""
+    mixed = (keys ^ keys >> np.uint64(32)) + choices.astype(np.uint64) * MIX
+    return (mixed * MIX >> np.uint64(64 - ROWS.bit_length() + 1)).astype(np.int64) + np.arange(FEATURES)[:, None] * ROWS
+
+
+def branch_shares(weights: np.ndarray, z: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Probabilities of all branches, a row per choice, from their log counts ``z``, which they overwrite. Fitted weights are far from overflow."""
+    for r in rows:
+        z += weights.take(r, axis=0)
+    np.exp(np.clip(z, -40, 40, out=z), out=z)
+    z /= (z @ np.ones(CLASSES, np.float32))[:, None]
+    return z
+
+
+def learn(weights: np.ndarray, seen: np.ndarray, tree: WordTree, ids: np.ndarray, ends: np.ndarray, rate: float) -> None:
+    """One gradient step per ``BATCH`` choices, in place. ``seen`` counts how often each row was used."""
+    keys, (at, choices, branches) = context_keys(ids, ends), tree.choices(ids)
+    for i in range(0, len(at), BATCH):
+        c, b = choices[i : i + BATCH], branches[i : i + BATCH]
+        rows = feature_rows(keys[:, at[i : i + BATCH]], c)
+        step = branch_shares(weights, tree.start.take(c, axis=0), rows)
+        step[np.arange(len(b)), b] -= 1
+        for r in rows:
+            order = np.argsort((r % ROWS).astype(np.uint16), kind="stable")  # 16 bits are sorted by digits
+            first = np.flatnonzero(np.diff(r[order], prepend=-1))
+            used, n = r[order[first]], np.diff(first, append=len(r)).astype(np.float32)
+            slope = np.add.reduceat(step.take(order, axis=0), first, axis=0)
+            seen[used] += n
+            weights[used] -= slope * (rate / np.sqrt(seen[used] * n))[:, None]
+
+
+def word_logs(weights: np.ndarray, tree: WordTree, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token's choices: down to the word, or to the group of words without an own choice."""
+    keys, (at, choices, branches) = context_keys(ids, ends), tree.choices(ids)
+    logs = np.empty(len(at))
+    for i in range(0, len(at), BATCH):
+        c, b = choices[i : i + BATCH], branches[i : i + BATCH]
+        shares = branch_shares(weights, tree.start.take(c, axis=0), feature_rows(keys[:, at[i : i + BATCH]], c))
+        logs[i : i + BATCH] = np.log10(shares[np.arange(len(b)), b])
+    return np.bincount(at, logs, len(ids))
+
+
+def fit_weights(docs: DataFrame, tree: WordTree, rounds: int = 2, rate: float = 0.5) -> np.ndarray:
     """Feature weights from all ``docs``; each round reads its own part of them.
 
     Weights have a fixed size. Neighbouring partitions share a task, so the
@@ -103,16 +175,17 @@ def fit_weights(docs: DataFrame, rounds: int = 2, rate: float = 0.5) -> np.ndarr
         def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, seen, tokens = start.copy(), np.zeros(len(start), np.float32), Tokens()
             for texts in (part for batch in batches for part in portions(batch["text"])):
-                ids, ends = tokens(texts)
-                learn(own, seen, context_features(ids, ends), (ids % np.uint64(CLASSES)).astype(np.int64), rate)
-            own *= seen[:, None]
+                learn(own, seen, tree, *tokens(texts), rate)
+            own = own.astype(np.float16)  # half the bytes to shuffle; averages are taken in full precision
             blocks = [i for i in range(0, len(own), block) if seen[i : i + block].any()]
             yield pd.DataFrame({"block": blocks, "weights": [own[i : i + block].tobytes() for i in blocks],
                                 "seen": [seen[i : i + block].tobytes() for i in blocks]})
 
         def add(rows: pd.DataFrame) -> pd.DataFrame:
-            total = [sum(np.frombuffer(x, np.float32).astype(np.float64) for x in rows[c]).astype(np.float32) for c in ("weights", "seen")]
-            return pd.DataFrame({"block": rows["block"][:1], "weights": [total[0].tobytes()], "seen": [total[1].tobytes()]})
+            seen = [np.frombuffer(x, np.float32) for x in rows["seen"]]
+            total = sum(np.frombuffer(w, np.float16).reshape(-1, CLASSES) * n[:, None].astype(np.float64) for w, n in zip(rows["weights"], seen))
+            return pd.DataFrame({"block": rows["block"][:1], "weights": [total.astype(np.float32).tobytes()],
+                                 "seen": [sum(n.astype(np.float64) for n in seen).astype(np.float32).tobytes()]})
 
         share = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds)) == part)
         walked = share.select("text").coalesce(4 * spark.sparkContext.defaultParallelism).mapInPandas(walk, schema)
@@ -184,29 +257,27 @@ def likelihood(docs: DataFrame, training: Column, most_common: int = 500_000) ->
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     learnt = docs.where("training")
     counts = saved(token_counts(learnt), "token-counts")
-    known, weights = WordCounts.of(counts, most_common), fit_weights(learnt)
-    within = np.log10(known.class_tokens + known.class_distinct + 1)
-    schema = "n_tokens long, n_known long, count_logs double, class_logs double, rare array<long>"
+    known = WordCounts.of(counts, most_common)
+    tree = WordTree.of(known)
+    weights, rest, own = fit_weights(learnt, tree), np.log10(np.maximum(tree.rest, 1)), np.isin(known.common, tree.words)
+    schema = "n_tokens long, n_known long, count_logs double, choice_logs double, rare array<long>"
 
     def scores(tokens: Tokens, common_logs: np.ndarray, texts: pd.Series) -> pd.DataFrame:
         ids, ends = tokens(texts)
         starts, sizes = np.concatenate([[0], ends[:-1]]).astype(np.int64), np.diff(ends, prepend=0)
-        classes = (ids % np.uint64(CLASSES)).astype(np.int64)
-        features, logs = context_features(ids, ends), np.empty(len(ids))
-        for i in range(0, len(ids), BATCH):
-            part, p = classes[i : i + BATCH], class_weights(weights, features[:, i : i + BATCH])
-            logs[i : i + BATCH] = np.log(p[np.arange(len(part)), part] / p.sum(axis=1))
-        logs = logs / np.log(10) - within[classes]
+        # A word's count is its share of its group, unless the choices already end at the word.
+        logs, shared = word_logs(weights, tree, ids, ends), rest[(ids % np.uint64(CLASSES)).astype(np.int64)]
         if len(known.common):
             at = np.minimum(np.searchsorted(known.common, ids), len(known.common) - 1)
             found = known.common[at] == ids
             count_logs = np.where(found, common_logs[at], 0.0)
+            shared = np.where(found & own[at], count_logs, shared)
         else:
             found, count_logs = np.zeros(len(ids), bool), np.zeros(len(ids))
         rare = [ids[a:b][~found[a:b]].view(np.int64) for a, b in zip(starts, ends)]
         return pd.DataFrame({"n_tokens": sizes, "n_known": np.add.reduceat(found, starts, dtype=np.int64),
                             "count_logs": np.add.reduceat(count_logs, starts),
-                            "class_logs": np.add.reduceat(logs, starts), "rare": rare})
+                            "choice_logs": np.add.reduceat(logs - shared, starts), "rare": rare})
 
     @F.pandas_udf(schema)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -224,7 +295,7 @@ def likelihood(docs: DataFrame, training: Column, most_common: int = 500_000) ->
     return scored.join(rest, "row", "left").select(
         "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(known.tokens).cast("long").alias("train_tokens"), (count_logs - F.col("n_tokens") * every).alias("base_score"),
-        (count_logs + F.col("class_logs")).alias("score"))
+        (count_logs + F.col("choice_logs")).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
