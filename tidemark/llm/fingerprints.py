@@ -27,18 +27,10 @@ from pyspark.sql import types as T
 
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """64 well-mixed bits of each number."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _gamma(one: np.ndarray, other: np.ndarray, bits: int) -> np.ndarray:
-    """Gamma(2, 1): minus the log of the product of two uniform numbers, given as so many random bits each."""
-    scale = np.float32(2.0**-bits)
-    half = np.float32(0.5)
-    return -np.log((one.astype(np.float32) + half) * scale * ((other.astype(np.float32) + half) * scale))
+def _gamma_quantiles(n: int) -> np.ndarray:
+    """The middles of n equally likely parts of the gamma distribution of shape 2."""
+    x = np.linspace(0, 30, 300_000)
+    return np.interp((np.arange(n) + 0.5) / n, 1 - (1 + x) * np.exp(-x), x)
 
 
 class WeightedSampler:
@@ -46,71 +38,79 @@ class WeightedSampler:
 
     def __init__(self, samples: int, limit: int = 40_000, part: int = 4096):
         self.samples, self.limit, self.part = samples, limit, part
-        self.steps = np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        pairs = np.arange(1 << 12, dtype=np.uint32)
-        self.spread = _gamma(pairs >> 6, pairs & 63, 6)
+        # A word's bits at a position are its hash times the position's odd number.
+        self.factors = np.random.default_rng(12).integers(1 << 63, size=samples).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+        # Every pair of 256 widths of the levels and 256 shifts, and what it makes of the rank of a word that occurs once.
+        self.widths = np.repeat(_gamma_quantiles(256), 256).astype(np.float32)
+        self.shifts = np.tile((np.arange(256) + 0.5) / 256, 256).astype(np.float32)
+        self.once = -np.exp(self.widths * (self.shifts - 1))
         self.known: dict[tuple[bytes, int], int] = {}
-        self.ranks = np.empty((limit, samples), np.float32)
-        self.codes = np.empty((limit, samples), np.uint16)
+        self.drawn = np.empty((limit, samples), np.uint64)
 
-    def _draw(self, pairs: list[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray]:
-        """Per pair and position: the log of its rank, of which the smallest wins, and a code of word and level.
+    def _draw(self, pairs: list[tuple[bytes, int]]) -> np.ndarray:
+        """Per pair and position, a number whose smallest wins: the bits of its rank, then 16 of a code of word and level.
 
-        Each half of the 64 bits of a word at a position gives 20 bits of the rank; the
-        other 12 are the width of the weight's levels and their shift.
+        Of the 64 bits of a word at a position, 48 give two uniform numbers,
+        whose product gives the rank's gamma-distributed part, and 16 choose
+        how wide the levels of its weight are and how they are shifted.
         """
         words = hash_array(np.array([w for w, _ in pairs] + [None], object)[:-1], categorize=False)[:, None]
-        halves = _mixed(words + self.steps).view(np.uint32)
-        high, low = halves[:, 1::2], halves[:, ::2]
-        width = self.spread[high & np.uint32(0xFFF)]
-        shift = ((low & np.uint32(0xFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-12)
-        ranks = np.log(_gamma(high >> np.uint32(12), low >> np.uint32(12), 20)) - width * (1 - shift)
-        codes = np.broadcast_to((words >> np.uint64(48)).astype(np.uint16), ranks.shape).copy()
+        bits = words * self.factors
+        bits ^= bits >> np.uint64(32)
+        levels = (bits & np.uint64(0xFFFF)).view(np.int64)
+        ranks = (bits >> np.uint64(40)).astype(np.float32)
+        bits >>= np.uint64(16)
+        bits &= np.uint64(0xFFFFFF)
+        ranks += np.float32(0.5)
+        ranks *= bits.astype(np.float32) + np.float32(0.5)
+        ranks *= np.float32(2.0**-48)
+        np.log(ranks, out=ranks)
+        ranks *= self.once.take(levels)
+        codes = words >> np.uint64(48)
         # A word that occurs once is always at level 0.
         counts = np.array([n for _, n in pairs], np.float32)
         often = np.flatnonzero(counts > 1)
-        level = np.floor(np.log(counts[often])[:, None] / width[often] + shift[often])
-        ranks[often] -= width[often] * level
-        codes[often] += (level.astype(np.int64) * 0x9E37).astype(np.uint16)
-        return ranks, codes
-
-    def _numbers(self, pairs: list[tuple[bytes, int]]) -> list[int]:
-        """Rows of the kept numbers for these pairs, which are no more than fit."""
+        widths = self.widths[levels[often]]
+        level = np.floor(np.log(counts[often])[:, None] / widths + self.shifts[levels[often]])
+        ranks[often] *= np.exp(-widths * level)
+        drawn = ranks.view(np.uint32).astype(np.uint64)
+        drawn <<= np.uint64(16)
+        drawn |= codes
+        drawn[often] += (level.astype(np.int64) * 0x9E37 + codes[often].astype(np.int64) & 0xFFFF).astype(np.uint64) - codes[often]
+        return drawn
+
+    def _numbers(self, pairs: list[tuple[bytes, int]]) -> np.ndarray:
+        """What is drawn for these pairs, which are no more than fit."""
         known = self.known
-        new = [p for p in pairs if p not in known]
-        if len(known) + len(new) > self.limit:
-            known.clear()
-            new = pairs
-        if new:
+        rows = list(map(known.get, pairs))
+        if None in rows:
+            new = [p for p, row in zip(pairs, rows) if row is None]
+            if len(known) + len(new) > self.limit:
+                known.clear()
+                new = pairs
             start = len(known)
             known.update(zip(new, range(start, start + len(new))))
-            self.ranks[start : len(known)], self.codes[start : len(known)] = self._draw(new)
-        return [known[p] for p in pairs]
+            self.drawn[start : len(known)] = self._draw(new)
+            rows = list(map(known.get, pairs))
+        return self.drawn[rows]
 
     def fingerprint(self, text: str | None) -> np.ndarray:
         counts = list(Counter((text or "").encode().lower().split()).items()) or [(b"", 1)]
-        best, chosen = None, None
-        for at in range(0, len(counts), self.part):
-            rows = np.array(self._numbers(counts[at : at + self.part]))
-            ranks = self.ranks[rows]
-            winner = ranks.argmin(axis=0)
-            smallest, codes = ranks[winner, np.arange(self.samples)], self.codes[rows[winner], np.arange(self.samples)]
-            better = slice(None) if best is None else smallest < best
-            if best is None:
-                best, chosen = smallest, codes
-            else:
-                best[better], chosen[better] = smallest[better], codes[better]
-        return chosen
-
-
-def fingerprint(samples: int = 128):
-    """A column function: the fingerprint of a text as hex digits, four a sample."""
-
-    @F.pandas_udf("string")
+        parts = [self._numbers(counts[at : at + self.part]).min(axis=0) for at in range(0, len(counts), self.part)]
+        return np.min(parts, axis=0).astype(np.uint16)
+
+
+def fingerprints(samples: int = 128):
+    """A column function: the fingerprints of an array of texts as hex digits, four a sample.
+
+    Versions of one text belong in one array, as what is drawn for a word then serves all of them.
+    """
+
+    @F.pandas_udf("array<string>")
     def draw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         sampler = WeightedSampler(samples)
-        for texts in batches:
-            yield pd.Series([sampler.fingerprint(t).tobytes().hex() for t in texts])
+        for arrays in batches:
+            yield pd.Series([[sampler.fingerprint(t).tobytes().hex() for t in texts] for texts in arrays])
 
     return draw
 
