@@ -85,7 +85,7 @@ class WordCache(dict):
         return found
 
 
-def portions(texts: pd.Series, characters: int = 1_000_000) -> Iterator[pd.Series]:
+def portions(texts: pd.Series, characters: int = 250_000) -> Iterator[pd.Series]:
     """Consecutive parts of a batch of about so many characters, or one longer text, to bound what its arrays take."""
     sizes = np.array([len(t) if t is not None else 0 for t in texts], np.int64)
     part = (np.cumsum(sizes) - sizes) // characters

@@ -101,7 +101,7 @@ def fingerprints(samples: int = 128):
         sampler = WeightedSampler(samples)
         for arrays in batches:
             texts = pd.Series(list(chain.from_iterable(arrays)), dtype=object)
-            drawn = [row.tobytes() for part in portions(texts) if len(part) for row in sampler.fingerprints(part)]
+            drawn = [row.tobytes() for part in portions(texts, 1_000_000) if len(part) for row in sampler.fingerprints(part)]
             ends = np.cumsum([len(a) for a in arrays])
             yield pd.Series([drawn[end - len(a) : end] for a, end in zip(arrays, ends)])
 

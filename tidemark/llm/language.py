@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import class_sample, in_fold, sampled_texts, table
+from tidemark.llm.common import class_sample, in_fold, portions, sampled_texts, table
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -82,7 +82,7 @@ def fit(texts: list[str], langs: list[str], max_words: int = 50_000, longest: in
 class WordVotes:
     """How strongly each word speaks for each language, kept between batches up to ``limit`` words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 200_000):
+    def __init__(self, model: LanguageModel, limit: int = 50_000):
         self.model, self.limit = model, limit
         self.clear()
 
@@ -129,7 +129,7 @@ def language(model: LanguageModel):
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordVotes(model)
         for texts in batches:
-            sums = words.of(texts) if model.languages else [np.zeros(1)] * len(texts)
+            sums = [v for part in portions(texts) for v in words.of(part)] if model.languages else [np.zeros(1)] * len(texts)
             yield pd.DataFrame({
                 "lang": [model.languages[int(v.argmax())] if v.any() else UNDETERMINED for v in sums],
                 "score": [float(v.max() / v.sum()) if v.any() else 0.0 for v in sums]})

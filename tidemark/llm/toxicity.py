@@ -39,7 +39,7 @@ class ToxicityModel:
 
     def word_weights(self) -> WordCache:
         known = self.weights.get
-        return WordCache(lambda w: sum(known(f, 0.0) for f in word_features(w)))
+        return WordCache(lambda w: sum(known(f, 0.0) for f in word_features(w)), 50_000)
 
 
 def sentence_scores(text: str | None, words: WordCache, bias: float) -> np.ndarray:
