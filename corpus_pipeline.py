@@ -21,19 +21,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no known language: null, empty and letterless texts."""
+    """Drop documents whose language cannot be told: null, empty and letterless texts."""
     identify = language.language(language.fit_model(docs, docs))
     return docs.where(identify("text")["lang"] != language.UNDETERMINED)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word n-grams are at least 80 % alike: the one with the smallest id."""
-    groups = similar_documents.similar_groups(docs, words=5, per_cent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    # Rows that repeat both id and text are one document too.
-    once = kept.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text")).dropDuplicates(["doc_id", "text"])
-    return once.select("document.*")
+    """Keep one document of each group whose five-word n-grams are at least 80 % alike: the one with the smallest id.
+
+    Documents are told apart by id and text, so an id that repeats loses only those texts that are copies.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = similar_documents.similar_groups(docs.select(row.alias("doc_id"), "text"), words=5, per_cent=80)
+    ids = docs.select(row.alias("row"), F.col("doc_id").alias("id"))
+    kept = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id").agg(
+        F.min(F.struct("id", "row")).alias("first")).select("first.row")
+    documents = docs.select(F.struct("*").alias("document"), row.alias("row"))
+    return documents.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take words from each source up to its target; documents of which none are taken go."""
     mixed = mixing.mix(docs, whole=True).where("taken > 0")
-    return mixed.select("document.*", F.col("taken").alias("words_taken"))
+    columns = [F.col("document").getField(c).alias(c) for c in docs.columns if c != "words_taken"]
+    return mixed.select(*columns, F.col("taken").alias("words_taken"))
 
 
 STAGES = [
