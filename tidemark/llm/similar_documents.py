@@ -93,6 +93,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
             sets = (shingle_set(w, words) for part in portions(texts) for w in of(part))
             yield pd.Series([s.view(np.int64) if signature(s) == wanted else None for s, wanted in zip(sets, signatures)])
 
+    # Called deterministic, it would run once for the filter below and again for its result.
+    full_set = full_set.asNondeterministic()
     wanted = close.select(F.explode(F.array(*[F.struct(F.col(s).alias("node"), F.col(f"{s}_first_id").alias("doc_id"),
                                                        F.col(f"{s}_signature").alias("signature")) for s in "ab"])).alias("w"))
     wanted = wanted.select("w.*").distinct()
