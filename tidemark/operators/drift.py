@@ -9,6 +9,7 @@ with ordinary aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,8 +23,6 @@ _DATE_RE = re.compile(r"extract_date=(\d{4}-\d{2}-\d{2})")
 
 
 def _footers(batches):
-    import datetime as dt
-
     import pandas as pd
     import pyarrow.parquet as pq
 
@@ -40,10 +39,15 @@ def _footers(batches):
         yield pd.DataFrame(out, columns=["path", "extract_date", "column_name", "data_type"])
 
 
-def file_schemas(spark: SparkSession, lake: str) -> DataFrame:
-    """One row per (file, column) of a lake with the column's Parquet type."""
+def file_schemas(spark: SparkSession, lake: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """One row per (file, column) of a lake, or of some of its days, with the column's Parquet type."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet").load(lake).select("path"))
+    day = F.to_date(F.regexp_extract("path", _DATE_RE.pattern, 1))
+    if first is not None:
+        files = files.where(day >= F.lit(first))
+    if last is not None:
+        files = files.where(day <= F.lit(last))
     return files.mapInPandas(_footers, FILE_SCHEMA_COLUMNS)
 
 

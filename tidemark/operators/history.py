@@ -125,3 +125,29 @@ def missed_versions(df: DataFrame, key: str, version: str, cursor: str, arrived:
         key, version, cursor,
         F.when(F.col("_visible") > F.col(version), "superseded").otherwise("not_visible").alias("reason"),
     ).distinct()
+
+
+def last_before(rows: DataFrame, events: DataFrame, key: str, time_col: str, event_time: str, values: list[str],
+                range_minutes: int = 1440) -> DataFrame:
+    """Add to each row the time and ``values`` of the latest event of the same ``key`` at or before its time.
+
+    The new columns are null where there is no such event, or where the row has
+    no key or no time. Among events at the same time the one with the greatest
+    values, compared in order, is taken. Both tables are merged in time order
+    per key and ``range_minutes`` span, with the last event carried from span to
+    span, so no pairs are formed and a key with very many rows is spread over
+    many tasks.
+    """
+    event = F.struct(F.col(event_time).cast("timestamp_ntz").alias(event_time), *values)
+    whole = F.struct(*rows.columns)
+    kind = events.select(event.alias("_event")).schema["_event"].dataType
+    timed = F.col(key).isNotNull() & F.col(time_col).isNotNull()
+    merged = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(event_time).cast("timestamp_ntz").alias("_t"), F.lit(0).alias("_kind"),
+        event.alias("_event"), F.lit(None).cast(rows.select(whole.alias("_row")).schema["_row"].dataType).alias("_row"))
+    merged = merged.union(rows.where(timed).select(
+        F.col(key), F.col(time_col).cast("timestamp_ntz"), F.lit(1), F.lit(None).cast(kind), whole))
+    found = ordered.running_max_by_key(merged, "_key", ["_t", "_kind"], "_event",
+                                       ordered.minute_ranges(F.col("_t"), range_minutes), "_last").where("_kind = 1")
+    found = found.select("_row", "_last").union(rows.where(~timed).select(whole, F.lit(None).cast(kind)))
+    return found.select("_row.*", *[F.col("_last").getField(c).alias(c) for c in (event_time, *values)])

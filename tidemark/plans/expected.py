@@ -358,3 +358,14 @@ SELECT config_name, source, table_name, spec ->> 'database_type' AS database_typ
 FROM q
 UNION ALL
 SELECT config_name, NULL, NULL, NULL, NULL, NULL, NULL, NULL::DATE, false FROM c WHERE NOT ok"""
+
+
+ORDERS_WITH_LAST_CALL = """
+WITH calls AS (
+  SELECT call_id, customer_id, agent_id, created_at AS call_started_at FROM call_logs
+  QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY revision DESC) = 1),
+last AS (
+  SELECT o.order_id, max(struct_pack(t := call_started_at, id := calls.call_id)) AS c
+  FROM work_orders o JOIN calls USING (customer_id) WHERE call_started_at <= created_at GROUP BY o.order_id)
+SELECT order_id, o.customer_id, c.id AS call_id, c.t AS call_started_at, calls.agent_id
+FROM work_orders o LEFT JOIN last USING (order_id) LEFT JOIN calls ON calls.call_id = c.id"""

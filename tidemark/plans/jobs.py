@@ -482,3 +482,14 @@ def state_compaction(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, ba
     commits = state.history().groupBy(*watermarks.KEYS).agg(F.count(F.lit(1)).alias("commits"))
     return (state.read().join(snapshot, watermarks.KEYS, "left").join(commits, watermarks.KEYS, "left")
             .select(*watermarks.KEYS, "last_processed_date", "snapshot_date", "commits"))
+
+
+def order_last_call(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the last call that its customer had started by then, as the call's latest revision describes it."""
+    t = _tables(spark, tables_dir)
+    calls = history.latest_per_key(t.table("call_logs").select("call_id", "revision", "customer_id", "agent_id", "created_at"),
+                                   "call_id", "revision")
+    calls = calls.select("customer_id", F.col("created_at").alias("call_started_at"), "call_id", "agent_id")
+    orders = t.table("work_orders").select("order_id", "customer_id", "created_at")
+    linked = history.last_before(orders, calls, "customer_id", "created_at", "call_started_at", ["call_id", "agent_id"])
+    return linked.select("order_id", "customer_id", "call_id", "call_started_at", "agent_id")

@@ -42,3 +42,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    store, target = _hadoop_file(spark, path)
+    if not store.exists(target):
+        return []
+    return sorted(entry.getPath().getName() for entry in store.listStatus(target))
