@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.strict_json import from_strict_json
 from tidemark.operators import audit, drift, sinks
-from tidemark.plans import daily
+from tidemark.plans import daily, extract
 from tidemark.sources import config as cfg
+from tidemark.sources import files
 from tidemark.sources.lake import read_lake
+from tidemark.sources.tables import FolderTables
 
 BOUNDS = "ts >= '{read_data_of_date} 00:00:00' AND ts < '{read_data_of_date} 23:59:59'"
 
@@ -46,7 +48,10 @@ def test_the_query_decides_rows_and_columns(spark, tables_dir, tmp_path, query,
 def test_day_slices_are_told_from_other_queries():
     to_date = "TO_DATE('{read_data_of_date} 00:00:00', 'YYYY-MM-DD HH24:MI:SS')"
     assert cfg.is_day_slice(f"SELECT * FROM t WHERE {BOUNDS}")
-    assert cfg.is_day_slice(f"SELECT * FROM s.t WHERE ts >= {to_date} AND ts < {to_date}")
+    assert cfg.is_day_slice(f"SELECT * FROM s.t WHERE ts >= {to_date} AND ts < {to_date.replace('00:00:00', '23:59:59')}")
+    assert not cfg.is_day_slice(f"SELECT * FROM s.t WHERE ts >= {to_date} AND ts < {to_date}")
+    assert not cfg.is_day_slice(f"SELECT * FROM t WHERE {BOUNDS.replace('00:00:00', '09:00:00')}")
+    assert not cfg.is_day_slice(f"SELECT * FROM t WHERE {BOUNDS.replace('23:59:59', '17:00:00')}")
     for other in (f"SELECT id FROM t WHERE {BOUNDS}", f"SELECT * FROM t WHERE {BOUNDS} AND id > 3", None,
                   f"SELECT * FROM t WHERE id = 1 AND {BOUNDS}", f"SELECT * FROM t JOIN u USING (id) WHERE {BOUNDS}"):
         assert not cfg.is_day_slice(other)
@@ -83,3 +88,45 @@ def test_added_and_retyped_columns_show_as_drift(spark, tmp_path):
         sinks.land_days(spark.sql(f"SELECT {columns}, timestamp_ntz'2024-01-0{day} 10:00:00' AS ts"), "ts", f"{tmp_path}/lake")
     report = {r.column_name: r.status for r in drift.drift_report(drift.file_schemas(spark, f"{tmp_path}/lake")).collect()}
     assert report == {"a": "retyped", "gone": "dropped", "new": "added", "ts": "stable"}
+
+
+def test_office_hours_land_only_their_rows(spark, tables_dir, tmp_path):
+    late = BOUNDS.replace("23:59:59", "12:00:00")
+    runs = daily.run_config(spark, configs(spark, f"SELECT * FROM t WHERE {late}"), "good", f"{tmp_path}/lake", dt.date(2024, 1, 5), tables_dir)
+    assert [r.error for r in runs] == [None] and sum(b.row_count for b in runs[0].batches) == 0
+
+
+@pytest.mark.parametrize("batch_days", [1, 3, 31])
+def test_a_daily_count_lands_a_row_for_every_day(spark, tables_dir, tmp_path, batch_days):
+    query = f"SELECT count(*) AS n FROM t WHERE {BOUNDS}"
+    runs = daily.run_config(spark, configs(spark, query), "good", f"{tmp_path}/lake", dt.date(2024, 1, 7), tables_dir, batch_days=batch_days)
+    assert sorted((r.extract_date.day, r.n) for r in read_lake(spark, runs[0].lake).collect()) == [(1, 4), (2, 4), (3, 4), (4, 0), (5, 0), (6, 0)]
+
+
+def test_a_table_without_a_start_is_named(spark, tables_dir, tmp_path):
+    query = "SELECT * FROM t WHERE to_date(ts) = '{read_data_of_date}'"
+    body = json.dumps({"sources": {"app": {"database_type": "mssql", "table_queries": {"t": query}}}})
+    config = spark.createDataFrame([("c", body)], "config_name string, body string")
+    run = daily.run_config(spark, config, "c", f"{tmp_path}/lake", dt.date(2024, 1, 5), tables_dir)[0]
+    assert "app.t" in str(run.error) and "min_date_query" in str(run.error)
+    extract.Lakehouse(f"{tmp_path}/lake").state(spark).commit([("app", "t", dt.date(2024, 1, 1))])
+    run = daily.run_config(spark, config, "c", f"{tmp_path}/lake", dt.date(2024, 1, 5), tables_dir)[0]
+    assert run.error is None and run.batches[0].row_count == 8
+
+
+def test_oracle_day_bounds_run_on_spark_tables(spark, tables_dir):
+    bound = "TO_DATE('2024-01-02 00:00:00', 'YYYY-MM-DD HH24:MI:SS')"
+    assert FolderTables(spark, tables_dir).sql(f"SELECT * FROM t WHERE ts >= {bound}").count() == 8
+
+
+def test_publishing_keeps_entries_that_the_run_does_not_know(spark, tables_dir, tmp_path):
+    document = f"{tmp_path}/state/app/app_last_processed_dates.json"
+    entry = lambda date: {"last_processed_date": date}
+    files.write_text(spark, document, json.dumps({"app": {"t": entry("2024-01-01"), "gone": entry("2023-05-05"), "new": entry(None)}}))
+    config = configs(spark, f"SELECT * FROM t WHERE {BOUNDS}")
+    for landed in (8, 0):
+        root = f"{tmp_path}/lake{landed}"  # the second run starts from the published document alone
+        runs = daily.run_config(spark, config, "good", root, dt.date(2024, 1, 5), tables_dir, state_documents=f"{tmp_path}/state")
+        assert sum(b.row_count for b in runs[0].batches) == landed
+        assert json.loads(files.read_text(spark, document)) == {
+            "app": {"t": entry("2024-01-04"), "gone": entry("2023-05-05"), "new": entry(None)}}

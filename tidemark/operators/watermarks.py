@@ -257,6 +257,27 @@ def write_documents(documents: DataFrame, root: str) -> None:
         write_text(documents.sparkSession, f"{root.rstrip('/')}/{key}", doc)
 
 
+def publish(store: StateStore, root: str, sources) -> None:
+    """Write the store's dates into the sources' documents below ``root``.
+
+    Entries of other tables, and tables without a date, stay as the documents
+    have them; a date never moves backwards.
+    """
+    documents = document_state(store.spark, root, sources)
+    current = store.read().where(F.col("source").isin(list(sources)))
+    write_documents(export_documents(advance(documents, current)), root)
+
+
+def document_state(spark: SparkSession, root: str, sources) -> DataFrame:
+    """State rows of the sources' documents below ``root``.
+
+    Raises ``StateUnreadable`` when a document is not valid JSON, so that a
+    damaged one never looks like a table that was not loaded yet.
+    """
+    return current_from_documents(read_documents(spark, root, sources).select(
+        F.lit("current").alias("version_id"), "object_key", F.current_timestamp().alias("written_at"), F.col("doc").alias("body")))
+
+
 def read_documents(spark: SparkSession, root: str, sources) -> DataFrame:
     """The documents that these sources have below ``root``: source, object_key, doc."""
     keys = [(source, DOCUMENT_KEY % (source, source)) for source in sources]
@@ -265,16 +286,10 @@ def read_documents(spark: SparkSession, root: str, sources) -> DataFrame:
 
 
 def take_over(store: StateStore, root: str, sources) -> None:
-    """Commit the dates of the sources' documents below ``root`` that are later than the store's own.
-
-    Raises ``StateUnreadable`` when a document is not valid JSON, so that a
-    damaged one never looks like a table that was not loaded yet.
-    """
-    docs = read_documents(store.spark, root, sources).select(
-        F.lit("current").alias("version_id"), "object_key", F.current_timestamp().alias("written_at"), F.col("doc").alias("body"))
+    """Commit the dates of the sources' documents below ``root`` that are later than the store's own."""
     known = store.read().withColumnRenamed("last_processed_date", "known")
     later = F.col("known").isNull() | (F.col("last_processed_date") > F.col("known"))
-    store.commit_frame(current_from_documents(docs).join(known, KEYS, "left").where(later))
+    store.commit_frame(document_state(store.spark, root, sources).join(known, KEYS, "left").where(later))
 
 
 def min_cursor_dates(frames) -> DataFrame:

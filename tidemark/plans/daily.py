@@ -25,7 +25,6 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import watermarks
 from tidemark.plans import extract
@@ -68,8 +67,7 @@ def run_config(spark: SparkSession, configs: DataFrame, config_name: str, lake_r
                                 parallelism=parallelism, raise_errors=False, use_historic=True,
                                 batch_days=batch_days, template=template)
     if state_documents:
-        state = house.state(spark).read().where(F.col("source").isin(names))
-        watermarks.write_documents(watermarks.export_documents(state), state_documents)
+        watermarks.publish(house.state(spark), state_documents, names)
     return runs + [
         extract.TableRun(source, name, house.lake(source, name), error=ValueError(f"invalid entry, dialect {dialect!r}"))
         for source, name, dialect in cfg.invalid_entries(configs, config_name)]

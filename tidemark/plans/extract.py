@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import dates
 from tidemark.operators import sinks
+from tidemark.operators.rewrites import finish_rewrites
 from tidemark.operators.slices import days_slice, with_partition_keys
 from tidemark.operators.watermarks import StateStore
 from tidemark.sources.config import TableSpec, bind_day, is_day_slice
@@ -42,6 +43,7 @@ class Batch:
     first: dt.date
     last: dt.date
     counts: dict = field(default_factory=dict)
+    columns: list = field(default_factory=list)
 
     @property
     def row_count(self) -> int:
@@ -102,12 +104,16 @@ def seed_date(spec: TableSpec, tables: Tables, use_historic: bool = False) -> dt
     day is used instead. The minimum runs as the configured ``min_date_query``
     when there is one (so a database computes it), else as a global ``min``
     aggregate over the relation. Returns None for a table without cursors.
+    Raises if the configuration names neither a query nor a cursor to find it by.
     """
     if use_historic and spec.historic_date is not None:
         return dates.as_date(spec.historic_date) - dt.timedelta(days=1)
     if spec.min_date_query:
         row = tables.sql(spec.min_date_query).first()
         value = None if row is None else row[0]
+    elif spec.relation is None or spec.cursor is None:
+        raise ValueError(f"{spec.source}.{spec.table_name} has no watermark, and its day query bounds no column by "
+                         "'{read_data_of_date}' to start from: add a min_date_query")
     else:
         value = tables.min_cursor(spec.relation, spec.cursor)
     if value is None:
@@ -172,6 +178,7 @@ def land_batch(spark: SparkSession, spec: TableSpec, tables: Tables, lake: str,
     splits already follow the cursor (each task then touches few days).
     """
     rows = batch_rows(spec, tables, batch, template, drop_last_second)
+    batch.columns = [c for c in rows.columns if c not in dates.PARTITION_COLUMNS]
     sinks.write_days(rows, lake, days=(batch.first, batch.last), present=present, rebalance=rebalance)
     batch.counts = day_counts(spark, lake, batch.first, batch.last)
     return batch
@@ -214,8 +221,8 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
     ``stop_after_batches`` ends the run early (the rest waits for the next run).
 
     A configured query that does more than slice the table by day is run as
-    written, once per day in batches of 31 days; stretches of days on which its
-    relation has no rows are passed over. ``template`` runs any query so.
+    written, once for every pending day, in batches of 31 days: it may return
+    rows also for a day without source rows. ``template`` runs any query so.
 
     When the range is cut into several cursor-mode batches, one scan of the
     cursor column first finds the days that hold rows. Batches without rows
@@ -235,7 +242,6 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
         if watermark is None:
             return run
     own_query = spec.data_query is not None and not is_day_slice(spec.data_query)
-    seek_days = not template
     template = template or own_query
     if template and batch_days is None:
         batch_days = 31
@@ -245,9 +251,10 @@ def incremental_extract(spark: SparkSession, spec: TableSpec, tables: Tables, ho
     if not batches:
         run.watermark_after = run.watermark_before
         return run
+    finish_rewrites(spark, lake)
     present = lake_days(spark, lake, batches[0].first, batches[-1].last)
     data_days = None
-    if len(batches) > 1 and seek_days:
+    if len(batches) > 1 and not template:
         data_days = days_with_rows(spec, tables, batches[0].first, batches[-1].last)
     finished = []
     for batch in batches:
@@ -326,6 +333,7 @@ def replay_days(spark: SparkSession, spec: TableSpec, tables: Tables, lake: str,
     wanted = sorted({dates.as_date(d) for d in days})
     if not wanted:
         return {}
+    finish_rewrites(spark, lake)
     if template:
         parts = [tables.sql(bind_day(spec.data_query, d)).withColumn("extract_date", F.lit(d)) for d in wanted]
         rows = parts[0]

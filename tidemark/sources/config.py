@@ -53,13 +53,14 @@ _MIN_RE = re.compile(r"\bmin\s*\(\s*([A-Za-z_][\w$\"]*)\s*\)", re.IGNORECASE)
 _BOUND_RE = re.compile(r"([A-Za-z_][\w$\"]*)\s*>=\s*(?:TO_DATE\s*\(\s*)?'\{read_data_of_date\}")
 
 
+_DAY_BOUND = r"(?:to_date\s*\(\s*)?'\{{read_data_of_date\}}{time}'(?:\s*,\s*'[^']*'\s*\))?"
 _DAY_SLICE_RE = re.compile(
-    r"\s*select\s+\*\s+from\s+[\w.$\"]+\s+where\s+([\w$\"]+)\s*>=\s*{0}\s+and\s+\1\s*<=?\s*{0}\s*;?\s*".replace(
-        "{0}", r"(?:to_date\s*\(\s*)?'\{read_data_of_date\}[ \d:]*'(?:\s*,\s*'[^']*'\s*\))?"), re.IGNORECASE)
+    r"\s*select\s+\*\s+from\s+[\w.$\"]+\s+where\s+([\w$\"]+)\s*>=\s*" + _DAY_BOUND.format(time="(?: 00:00:00)?")
+    + r"\s+and\s+\1\s*<=?\s*" + _DAY_BOUND.format(time=" 23:59:59") + r"\s*;?\s*", re.IGNORECASE)
 
 
 def is_day_slice(data_query: str | None) -> bool:
-    """Whether a day query selects all columns of one relation between two bounds of the day, and nothing else."""
+    """Whether a day query selects all columns of one relation from midnight to the day's last second, and nothing else."""
     return data_query is not None and _DAY_SLICE_RE.fullmatch(data_query) is not None
 
 

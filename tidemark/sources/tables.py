@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.sources import jdbc
 from tidemark.sources.config import SourceSpec
 
+# How Oracle writes a bound of a day, which Spark's to_date does not read.
+_ORACLE_BOUND_RE = re.compile(r"to_date\s*\(\s*('[^']*')\s*,\s*'YYYY-MM-DD HH24:MI:SS'\s*\)", re.IGNORECASE)
 _IDENT_RE = re.compile(r"\b(?:from|join)\s+([A-Za-z_][\w]*)", re.IGNORECASE)
 
 
@@ -31,7 +33,8 @@ class Tables:
         raise NotImplementedError
 
     def sql(self, text: str) -> DataFrame:
-        """Run Spark SQL text whose FROM/JOIN names are this provider's relations."""
+        """Run Spark SQL text whose FROM/JOIN names are this provider's relations; Oracle's day bounds are understood."""
+        text = _ORACLE_BOUND_RE.sub(r"TIMESTAMP_NTZ \1", text)
         for name in sorted(set(_IDENT_RE.findall(text))):
             self.table(name).createOrReplaceTempView(name)
         return self.spark.sql(text)
