@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import formatted_plan
 from tidemark.plans import extract
-from tidemark.sources import jdbc
+from tidemark.sources import jdbc, ranges
 from tidemark.sources.config import SourceSpec, TableSpec
 from tidemark.sources.lake import read_lake, workspace
 from tidemark.sources.tables import JdbcTables
@@ -88,3 +88,33 @@ def test_one_day_is_read_over_several_connections():
     assert len(preds) == 8
     assert preds[0] == "c >= '2024-02-29 00:00:00' AND c < '2024-02-29 03:00:00'"
     assert preds[-1] == "c >= '2024-02-29 21:00:00' AND c < '2024-03-01 00:00:00'"
+
+
+def test_predicates_hold_about_as_many_rows_each():
+    days = {dt.date(1900, 1, 1): 1, **{dt.date(2024, 6, 1) + dt.timedelta(days=i): 1000 for i in range(30)}}
+    preds = jdbc.day_predicates(jdbc.dialect("postgresql"), "c", dt.date(1900, 1, 1), dt.date(2024, 6, 30), 10, days)
+    assert len(preds) == 10 and preds[0].startswith("c >= '1900-01-01 00:00:00'") and preds[-1].endswith("c < '2024-07-01 00:00:00'")
+    assert preds[0].split(" < ")[1] < "'2024-06-05"
+    for a, b in zip(preds, preds[1:]):
+        assert a.split(" < ")[1] == b.split(" >= ")[1].split(" AND")[0]
+
+
+def test_oracle_counts_days_by_trunc():
+    query = jdbc.day_rows_query(jdbc.dialect("oracle"), "t", "c", dt.date(2024, 1, 1), dt.date(2024, 1, 2))
+    assert query.endswith("GROUP BY TRUNC(c)") and "c < TO_DATE('2024-01-03 00:00:00'" in query
+
+
+@pytest.mark.parametrize("most", [1, 7, 64])
+def test_balanced_ranges_cover_every_row_once(spark, most):
+    start, rows = dt.datetime(2024, 5, 1), [(dt.datetime(1900, 1, 1),), (None,), (dt.datetime(2031, 1, 1),)]
+    rows += [(start + dt.timedelta(seconds=i * i % 900, microseconds=i % 5),) for i in range(3000)]  # one crowded quarter of an hour
+    rows += [(start + dt.timedelta(days=9),)] * 600  # one cursor value
+    df, before = spark.createDataFrame(rows, "c timestamp_ntz"), dt.datetime(2024, 7, 1)
+    found = ranges.balanced_ranges(df, "c", before, most)
+    assert len(found) <= most and sum(n for *_, n in found) == 3601 and found[-1][1] == before
+    assert [a[1] for a in found[:-1]] == [b[0] for b in found[1:]]
+    read = dict(ranges.read_ranges(df, "c", found).groupBy("range_no").count().collect())
+    assert read == {i: n for i, (*_, n) in enumerate(found, 1)}
+    if most == 64:
+        assert sorted(n for *_, n in found)[-2] < 0.04 * 3601
+    assert ranges.balanced_ranges(df.limit(0), "c", before, most) == []

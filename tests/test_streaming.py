@@ -60,10 +60,25 @@ def test_running_day_counts_update_late_days(spark):
 def test_latest_state_keeps_highest_revision(spark):
     root = workspace(spark, "stream-state-test")
     schema = spark.createDataFrame([], SCHEMA).schema
-    cols = [f.name for f in schema.fields]
     _deliver(spark, WAVE_1, f"{root}/inbox")
     landing.stream_latest(spark, f"{root}/inbox", schema, "call_id", "revision", f"{root}/log", f"{root}/cp")
     _deliver(spark, WAVE_2, f"{root}/inbox")
     landing.stream_latest(spark, f"{root}/inbox", schema, "call_id", "revision", f"{root}/log", f"{root}/cp")
-    got = {r.call_id: (r.revision, r.note) for r in landing.latest_rows(spark, f"{root}/log", "call_id", cols).collect()}
-    assert got == {1: (3, "qa edit"), 2: (1, "last second"), 3: (1, "no cursor"), 4: (1, "late arrival for an old day")}
+    how = (f"{root}/log", schema, "call_id", "revision")
+    want = {1: (3, "qa edit"), 2: (1, "last second"), 3: (1, "no cursor"), 4: (1, "late arrival for an old day")}
+    assert {r.call_id: (r.revision, r.note) for r in landing.latest_rows(spark, *how).collect()} == want
+
+
+def test_merged_log_reads_like_the_changes_it_replaces(spark):
+    root = workspace(spark, "stream-merge-test")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    how = (f"{root}/log", schema, "call_id", "revision")
+    for wave, through in ((WAVE_2, 0), (WAVE_1, 1)):  # later revisions come first
+        _deliver(spark, wave, f"{root}/inbox")
+        landing.stream_latest(spark, f"{root}/inbox", schema, "call_id", "revision", f"{root}/log", f"{root}/cp")
+        before = sorted(map(str, landing.latest_rows(spark, *how).collect()))
+        assert landing.merge_log(spark, *how) == landing.merge_log(spark, *how) == through
+        after = landing.latest_rows(spark, *how)
+        assert sorted(map(str, after.collect())) == before
+        assert all(f"bases/through={through}" in f.replace("%3D", "=") or "changes" in f for f in after.inputFiles())
+    assert {r.call_id: r.revision for r in landing.latest_rows(spark, *how).collect()}[1] == 3

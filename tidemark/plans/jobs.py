@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import audit, drift, history, sinks, slices, watermarks
 from tidemark.plans import extract
 from tidemark.sources import config as cfg
-from tidemark.sources import jdbc
+from tidemark.sources import jdbc, ranges
 from tidemark.sources.lake import read_lake, workspace
 from tidemark.sources.tables import FolderTables
 
@@ -484,6 +484,16 @@ def state_compaction(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, ba
             .select(*watermarks.KEYS, "last_processed_date", "snapshot_date", "commits"))
 
 
+def balanced_source_read(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, most_ranges: int = 64) -> DataFrame:
+    """Read the whole ``call_logs`` backlog in ranges of similar row count; report each range and the rows read for it."""
+    calls = _tables(spark, tables_dir).table("call_logs")
+    found = ranges.balanced_ranges(calls, "updated_at", dt.datetime.combine(run_date, dt.time()), most_ranges)
+    bounds = spark.createDataFrame([(i, *r[:2]) for i, r in enumerate(found, 1)],
+                                   "range_no int, lower_bound timestamp_ntz, upper_bound timestamp_ntz")
+    read = ranges.read_ranges(calls.select("updated_at"), "updated_at", found).groupBy("range_no").agg(F.count("*").alias("row_count"))
+    return bounds.join(read, "range_no").select("range_no", "lower_bound", "upper_bound", "row_count")
+
+
 def order_last_call(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the last call that its customer had started by then, as the call's latest revision describes it."""
     t = _tables(spark, tables_dir)

@@ -22,18 +22,23 @@ from tidemark.sources.lake import lake_schema
 _WHOLE = ("tinyint", "smallint", "int", "bigint")
 
 
-def files_by_schema(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> list[list[str]]:
+def files_by_schema(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None,
+                    whole_folders: bool = True) -> list[list[str]]:
     """Paths of the Parquet files below ``root`` that have columns, grouped by their columns and types, oldest group first.
 
     ``first`` and ``last`` limit the days of a day-partitioned lake. Paths are
-    folders where all their files belong to one group.
+    folders where all their files belong to one group, unless ``whole_folders``
+    is off because some folders also hold files without columns.
     """
     columns = file_schemas(spark, root, first, last)
     per_file = columns.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("column_name", "data_type"))).alias("columns"))
     per_file = per_file.select(F.xxhash64("columns").alias("kind"), "path", F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("folder"))
-    folders = per_file.groupBy("folder").agg(F.min("kind").alias("kind"), F.max("kind").alias("other"), F.collect_list(F.struct("kind", "path")).alias("files"))
+    folders = per_file.groupBy("folder").agg(F.min("kind").alias("kind"), F.max("kind").alias("other"),
+                                          F.collect_list(F.struct("kind", "path")).alias("files"))
+    if not whole_folders:
+        folders = folders.withColumn("other", F.lit(None))
     same = folders.where("kind = other").select("kind", F.col("folder").alias("path"))
-    mixed = folders.where("kind != other").select(F.explode("files").alias("file")).select("file.*")
+    mixed = folders.where("NOT kind <=> other").select(F.explode("files").alias("file")).select("file.*")
     groups: dict[int, list[str]] = {}
     for row in same.union(mixed).orderBy("path").collect():
         groups.setdefault(row["kind"], []).append(row["path"])

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.config import SourceSpec
+from tidemark.sources.ranges import pack
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class Dialect:
     url_pattern: str
     driver: str
     day_literal_pattern: str
+    day_pattern: str = "CAST({column} AS DATE)"
 
     def url(self, host, port, database, trust_server_certificate: bool = False) -> str:
         return self.url_pattern.format(
@@ -60,6 +62,7 @@ DIALECTS = {
         "jdbc:oracle:thin:@{host}:{port}/{database}",
         "oracle.jdbc.OracleDriver",
         "TO_DATE('{ts}', 'YYYY-MM-DD HH24:MI:SS')",
+        "TRUNC({column})",
     ),
 }
 
@@ -121,18 +124,33 @@ def read_relation(spark: SparkSession, options: dict[str, str], relation: str,
     return spark.read.format("jdbc").options(**options).option("dbtable", relation).load()
 
 
+def day_rows_query(d: Dialect, relation: str, cursor: str, first: dt.date, last: dt.date) -> str:
+    """SQL that counts the rows of each day of a range inside the database."""
+    day = d.day_pattern.format(column=cursor)
+    return (f"SELECT {day} AS CURSOR_DAY, COUNT(*) AS DAY_ROWS FROM {relation} WHERE {cursor} >= {d.day_literal(first)} "
+            f"AND {cursor} < {d.day_literal(last + dt.timedelta(days=1))} GROUP BY {day}")
+
+
 def day_predicates(d: Dialect, cursor: str, first: dt.date, last: dt.date,
-                   max_partitions: int = 64) -> list[str]:
+                   max_partitions: int = 64, rows: dict[dt.date, int] | None = None) -> list[str]:
     """Split the days ``first`` .. ``last`` into at most ``max_partitions`` contiguous cursor ranges.
 
-    Each predicate opens its own connection, so their number is capped. The
-    ranges are whole hours of equal length, so a short range (even one heavy
-    day) is still read over many connections, and a long one is grouped
-    evenly.
+    Each predicate opens its own connection, so their number is capped. With
+    the number of ``rows`` of each day, the ranges hold about as many rows
+    each, and full days are cut by the hour. Without it they are whole hours
+    of equal length.
     """
     hours = ((last - first).days + 1) * 24
     if hours <= 0:
         return []
+    if rows:
+        full, cells = sum(rows.values()) / max_partitions / 4, []
+        for day, n in sorted(rows.items()):
+            start = dt.datetime.combine(day, dt.time())
+            cells += [(start + dt.timedelta(hours=h), n / 24) for h in range(24)] if n > full else [(start, n)]
+        cells[0] = (dt.datetime.combine(first, dt.time()), cells[0][1])
+        return [f"{cursor} >= {d.day_literal(lower)} AND {cursor} < {d.day_literal(upper)}"
+                for lower, upper, _ in pack(cells, dt.datetime.combine(last + dt.timedelta(days=1), dt.time()), max_partitions)]
     parts = min(hours, max_partitions)
     step = -(-hours // parts)
     origin = dt.datetime.combine(first, dt.time())

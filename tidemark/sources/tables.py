@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import as_date
 from tidemark.sources import jdbc
 from tidemark.sources.config import SourceSpec
 
@@ -101,6 +102,7 @@ class JdbcTables(Tables):
         return self.sql(f"SELECT MIN({cursor}) AS MIN_CURSOR FROM {relation}").first()[0]
 
     def scan(self, relation, cursor, first, last):
-        preds = jdbc.day_predicates(jdbc.dialect(self.source.database_type), cursor, first, last,
-                                    self.max_partitions)
+        dialect = jdbc.dialect(self.source.database_type)
+        rows = self.sql(jdbc.day_rows_query(dialect, relation, cursor, first, last)).collect() if last > first else []
+        preds = jdbc.day_predicates(dialect, cursor, first, last, self.max_partitions, {as_date(r[0]): int(r[1]) for r in rows})
         return self.table(relation, preds)

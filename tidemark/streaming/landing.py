@@ -9,10 +9,10 @@ checkpoint, so a restart (or a lost executor) lands each file exactly once.
   land under their own (earlier) day; nothing is held back by date.
 * ``stream_day_counts`` keeps a running row count per cursor day in the state
   store and appends the days that changed in each micro-batch to a log.
-* ``stream_latest`` keeps each key's highest version in the state store and
-  appends the keys that changed in each micro-batch to a log.
+* ``stream_latest`` appends each key's highest version in a micro-batch to a
+  log, which is merged when read and, now and then, by ``merge_log``.
 
-Logs are resolved by taking, per key, the entry of the latest batch; a batch
+The log of counts is resolved by taking, per key, the entry of the latest batch; a batch
 that is retried after a failure re-appends identical rows, which resolve to
 the same answer.
 """
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.dates import PARTITION_COLUMNS
+from tidemark.operators.history import latest_per_key
 from tidemark.operators.slices import with_partition_keys
+from tidemark.sources.files import list_names, read_text, write_text
 
 
 def read_stream(spark: SparkSession, inbox: str, schema: T.StructType,
@@ -84,26 +86,46 @@ def day_counts(spark: SparkSession, log: str) -> DataFrame:
 
 def stream_latest(spark: SparkSession, inbox: str, schema: T.StructType, key: str, version: str, log: str,
                   checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Keep each key's highest-version row; append keys that changed in each batch, then stop.
+    """Log each key's highest-version row of every batch, then stop.
 
-    A lower or equal version never replaces the stored row, so late or
-    repeated deliveries are harmless.
+    No state is kept between batches, so memory does not grow with the number
+    of keys; ``latest_rows`` merges the log. A batch that is retried replaces
+    its own entries.
     """
-    rows = read_stream(spark, inbox, schema, max_files_per_trigger)
-    cols = [f.name for f in schema.fields]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_row"))
-    flat = latest.select(*[F.col("_row").getField(c).alias(c) for c in cols])
-    query = (flat.writeStream.outputMode("update")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest_per_key(batch, key, version).write.mode("overwrite").parquet(f"{log}/changes/batch_id={batch_id}")
+
+    query = (read_stream(spark, inbox, schema, max_files_per_trigger).writeStream
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_append_batches(log))
+             .foreachBatch(write)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, log: str, key: str, columns: list[str]) -> DataFrame:
-    """The current row of every key from the change log."""
-    entries = spark.read.parquet(log)
-    packed = F.struct(*[F.col(c) for c in columns])
-    return (entries.groupBy(key).agg(F.max_by(packed, F.col("batch_id")).alias("_row"))
-            .select(*[F.col("_row").getField(c).alias(c) for c in columns]))
+def _merged_through(spark: SparkSession, log: str) -> int:
+    """The last batch that the log's current base holds; -1 without a base."""
+    return int(read_text(spark, f"{log}/merged.txt") or -1)
+
+
+def latest_rows(spark: SparkSession, log: str, schema: T.StructType, key: str, version: str) -> DataFrame:
+    """The current row of every key: the one with the highest version in the base and the changes after it."""
+    through, columns = _merged_through(spark, log), schema.names
+    logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(logged).parquet(f"{log}/changes").where(F.col("batch_id") > through).select(*columns)
+    if through >= 0:
+        rows = rows.union(spark.read.schema(schema).parquet(f"{log}/bases/through={through}"))
+    return latest_per_key(rows, key, version)
+
+
+def merge_log(spark: SparkSession, log: str, schema: T.StructType, key: str, version: str) -> int:
+    """Merge the changes so far into a new base, so that later reads open only that and what follows.
+
+    Returns the last batch it holds. Readers turn to the base only once it is
+    complete, and a merge that was stopped can be repeated.
+    """
+    through = max((int(name.partition("=")[2]) for name in list_names(spark, f"{log}/changes") if "=" in name), default=-1)
+    if through > _merged_through(spark, log):
+        latest_rows(spark, log, schema, key, version).write.mode("overwrite").parquet(f"{log}/bases/through={through}")
+        write_text(spark, f"{log}/merged.txt", str(through))
+    return through
