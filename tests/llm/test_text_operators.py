@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
 import random
@@ -141,6 +142,18 @@ def test_archives_round_trip(spark, tmp_path):
         assert got[str(page_id)].record_type == "revisit" or bytes(got[str(page_id)].payload) == data
 
 
+def test_an_archive_cut_at_any_byte_is_refused(tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n"
+    whole = gzip.compress(b"".join(record % i for i in range(9)), 1)
+    path = tmp_path / "a.warc.gz"
+    path.write_bytes(whole)
+    assert len(list(archives._rewrite(str(path), f"{tmp_path}/out"))) == 9
+    for cut in range(1, len(whole)):
+        path.write_bytes(whole[:cut])
+        with pytest.raises(ValueError, match="ends within"):
+            list(archives._rewrite(str(path), f"{tmp_path}/out"))
+
+
 def test_token_files_are_scanned_across_blocks(spark, odd_rows, tmp_path):
     ranks = {bytes([b]): b for b in range(256)}
     rows = [(doc_id if doc_id != 3 else -3, text) for doc_id, text, *_ in odd_rows] + [(None, "null id")]

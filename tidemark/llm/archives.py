@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import saved, table
-from tidemark.sources.files import open_store
+from tidemark.sources.files import open_store, qualified
 from tidemark.sources.lake import workspace
 
 CHUNK = 1 << 20
@@ -72,6 +72,7 @@ class _Inflated:
 
     def __init__(self, source):
         self.source, self.inflater, self.plain = source, zlib.decompressobj(31), b""
+        self.begun = False
 
     def more(self) -> bool:
         """Append the next plain bytes; false at the end of the file."""
@@ -79,11 +80,12 @@ class _Inflated:
         while len(self.plain) == size:
             data = self.inflater.unconsumed_tail or self.inflater.unused_data or self.source.read(CHUNK)
             if not data:
-                if not self.inflater.eof and size:
+                if not self.inflater.eof and self.begun:
                     raise ValueError("the archive ends within a gzip member")
                 return False
             if self.inflater.eof:
                 self.inflater = zlib.decompressobj(31)
+            self.begun = True
             self.plain += self.inflater.decompress(data, CHUNK)
         return True
 
@@ -132,12 +134,14 @@ def _rewrite(source_path: str, target_path: str) -> Iterator[tuple]:
 
 
 def normalise(spark: SparkSession, archives: str, target: str) -> DataFrame:
-    """Rewrite every archive in a folder with one gzip member a record; returns the saved offset index.
+    """Rewrite every archive in a folder with one gzip member a record; returns the offset index, saved as ``target/index``.
 
     A file is one task, since its stream has one start. Every attempt writes a
     file of its own and only a finished attempt's rows reach the index, so a
-    repeated task leaves at most a file that nothing points to.
+    repeated task leaves at most a file that nothing points to. An archive that
+    was cut off raises, wherever the cut is.
     """
+    target = qualified(spark, target)
     store, inner = open_store(target)
     store.create_dir(inner, recursive=True)
     files = spark.read.format("binaryFile").load(archives).where("length > 0").select("path")
@@ -154,7 +158,8 @@ def normalise(spark: SparkSession, archives: str, target: str) -> DataFrame:
                         rows = []
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")])
 
-    return saved(files.mapInPandas(rewrite, INDEX), "archive-index")
+    files.mapInPandas(rewrite, INDEX).write.parquet(f"{target}/index")
+    return spark.read.schema(INDEX).parquet(f"{target}/index")
 
 
 def read_records(index: DataFrame) -> DataFrame:

@@ -174,7 +174,7 @@ def fit_weights(docs: DataFrame, tree: WordTree, rounds: int = 2, rate: float =
 
         def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, seen, tokens = start.copy(), np.zeros(len(start), np.float32), Tokens()
-            for texts in (part for batch in batches for part in portions(batch["text"])):
+            for texts in (part for batch in batches for part in portions(batch["text"], 1_000_000)):
                 learn(own, seen, tree, *tokens(texts), rate)
             own = own.astype(np.float16)  # half the bytes to shuffle; averages are taken in full precision
             blocks = [i for i in range(0, len(own), block) if seen[i : i + block].any()]
@@ -203,7 +203,7 @@ def token_counts(docs: DataFrame, hold: int = 1_000_000) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens, keys, n = Tokens(), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for texts in (part for batch in batches for part in portions(batch["text"])):
+        for texts in (part for batch in batches for part in portions(batch["text"], 1_000_000)):
             found, times = np.unique(tokens(texts)[0], return_counts=True)
             keys, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
             n = np.bincount(at, np.concatenate([n, times]), len(keys)).astype(np.int64)
@@ -283,7 +283,7 @@ def likelihood(docs: DataFrame, training: Column, most_common: int = 500_000) ->
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokens, common_logs = Tokens(), np.log10(known.common_n + 1.0)
         for texts in batches:
-            yield pd.concat([scores(tokens, common_logs, part) for part in portions(texts)], ignore_index=True)
+            yield pd.concat([scores(tokens, common_logs, part) for part in portions(texts, 1_000_000)], ignore_index=True)
 
     scored = docs.select("doc_id", "training", score("text").alias("s")).select("doc_id", "training", "s.*")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
