@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import assert_same_rows
 from tidemark.operators import compare, history, sinks
-from tidemark.plans import expected, jobs
+from tidemark.plans import expected, jobs, migrate
 from tidemark.sources import changing
+from tidemark.sources.lake import read_lake
 
 
 def day(d, hour=12):
@@ -88,3 +91,19 @@ def test_last_event_before_each_row(spark, minutes):
 
 def test_orders_with_their_last_call(spark, sf):
     assert_same_rows(jobs.order_last_call(spark, sf), sf, expected.ORDERS_WITH_LAST_CALL)
+
+
+def test_old_day_files_move_with_names_types_and_lost_seconds(spark, tmp_path):
+    rows = [(i, dt.datetime(2024, 1, 1 + i % 3, *t), None if i == 2 else f"n{i}") for i, t in enumerate([(0,), (12,), (23, 59, 59), (9,), (23, 59, 59, 7)] * 3)]
+    table = spark.createDataFrame([*rows, (99, None, "no day")], "id int, ts timestamp_ntz, note string")
+    folder = tmp_path / "old" / "Year_2024" / "January_2024"
+    folder.mkdir(parents=True)
+    for d in range(1, 5):
+        kept = [r for r in rows if r[1].day == d and (r[1].hour, r[1].minute, r[1].second) < (23, 59, 59)]
+        columns = {"0": pa.array([r[0] for r in kept], pa.int64()), "1": pa.array([r[1] for r in kept], pa.timestamp("us")), "2": pa.array([r[2] for r in kept], pa.string())}
+        pq.write_table(pa.table(columns if kept else {}), folder / f"2024-01-0{d}.parquet")
+    before = {f: f.read_bytes() for f in folder.iterdir()}
+    for _ in range(2):
+        assert migrate.migrate_old_lake(spark, f"{tmp_path}/old", table, "ts", f"{tmp_path}/new") == {dt.date(2024, 1, d) for d in (1, 2, 3)}
+        assert sorted(tuple(r)[:3] for r in read_lake(spark, f"{tmp_path}/new", table.schema).collect()) == sorted(rows)
+    assert {f: f.read_bytes() for f in folder.iterdir()} == before

@@ -22,6 +22,12 @@ def _hadoop_file(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system that Spark takes it to be in, so that workers open the same one."""
+    store, target = _hadoop_file(spark, path)
+    return store.makeQualified(target).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small control file from the driver, in place of an older one; needs no Spark job."""
     store, target = _hadoop_file(spark, path)
