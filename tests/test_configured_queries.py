@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.strict_json import from_strict_json
 from tidemark.operators import audit, drift, sinks
-from tidemark.plans import daily, extract
+from tidemark.plans import daily, extract, jobs
 from tidemark.sources import config as cfg
-from tidemark.sources import files
+from tidemark.sources import files, jdbc
 from tidemark.sources.lake import read_lake
 from tidemark.sources.tables import FolderTables
 
@@ -130,3 +130,10 @@ def test_publishing_keeps_entries_that_the_run_does_not_know(spark, tables_dir,
         assert sum(b.row_count for b in runs[0].batches) == landed
         assert json.loads(files.read_text(spark, document)) == {
             "app": {"t": entry("2024-01-04"), "gone": entry("2023-05-05"), "new": entry(None)}}
+
+
+def test_connections_of_an_unknown_dialect_raise_by_name(spark):
+    other = {"lost": {"database_type": "db2", "table_queries": {"x": "SELECT 1"}}}
+    with pytest.raises(jdbc.UnknownDialectError, match="lost.*db2"):
+        jobs.configured_connections(spark, configs(spark, "SELECT * FROM t", **other), "good", dt.date(2024, 1, 1))
+    assert jobs.configured_connections(spark, configs(spark, "SELECT * FROM t"), "good", dt.date(2024, 1, 1)).count() == 1

@@ -305,8 +305,15 @@ def config_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connection_options(spark: SparkSession, tables_dir: str, day=dt.date(2024, 2, 29)) -> DataFrame:
     """JDBC URL, driver class and day literal of each source of the active config (no secrets)."""
-    sources = cfg.load_sources(_tables(spark, tables_dir).table("source_configs"), ACTIVE_CONFIG)
-    return jdbc.connection_table(spark, sources, day)
+    return configured_connections(spark, _tables(spark, tables_dir).table("source_configs"), ACTIVE_CONFIG, day)
+
+
+def configured_connections(spark: SparkSession, configs: DataFrame, config_name: str, day: dt.date) -> DataFrame:
+    """The connection of each source of a config document; a source of an unknown dialect raises, by name."""
+    for source, _, database_type in cfg.invalid_entries(configs, config_name):
+        if database_type not in cfg.KNOWN_DIALECTS:
+            raise jdbc.UnknownDialectError(f"source {source!r} has the unknown database_type {database_type!r}")
+    return jdbc.connection_table(spark, cfg.load_sources(configs, config_name), day)
 
 
 CALL_TEMPLATE = ("SELECT * FROM call_logs WHERE call_status = 'completed' AND updated_at >= "
