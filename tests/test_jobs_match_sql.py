@@ -49,6 +49,8 @@ CASES = [
     (jobs.day_size_profile, expected.DAY_SIZE_PROFILE),
     (jobs.top_keys_per_day, expected.TOP_CALLERS_PER_DAY),
     (jobs.missed_versions_audit, expected.MISSED_CALL_VERSIONS),
+    (jobs.customer_journeys, expected.CUSTOMER_JOURNEYS),
+    (jobs.peak_concurrent_calls, expected.PEAK_CONCURRENT_CALLS),
 ]
 
 

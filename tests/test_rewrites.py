@@ -148,3 +148,19 @@ def test_a_refresh_leaves_other_days_alone(spark, tmp_path):
     moved = spark.createDataFrame([(0, 2, dt.date(2024, 1, 4), 5)], df.schema)
     assert summary.refresh(moved) == [dt.date(2024, 1, 1), dt.date(2024, 1, 4)]
     assert len(old & files(f"{tmp_path}/s/summary")) == len(old) - 2
+
+
+def test_prune_keeps_the_newest_old_version_and_all_recent_ones(spark, tmp_path):
+    day = lambda n, hour=0: dt.datetime(2024, 1, n, hour)
+    rows = [(1, 1, day(1)), (1, 2, day(2)), (1, 2, day(2)), (1, 3, day(4, 9)), (1, 4, day(5)), (1, 4, day(5)),
+            (2, 1, day(3)), (2, None, day(1)), (None, 1, day(1)), (None, 1, day(1)), (3, 1, day(4, 13)), (4, 1, day(4, 9))]
+    df, path = spark.createDataFrame(rows, "id long, version int, ts timestamp_ntz"), f"{tmp_path}/lake"
+    sinks.land_days(df, "ts", path)
+    old, cutoff = files(path), day(4, 12)
+    prune = lambda: rewrites.prune_superseded(spark, path, df.schema, "id", "version", "ts", cutoff)
+    assert prune() == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    got = sorted((tuple(r) for r in read_lake(spark, path, df.schema).select("id", "version", "ts").collect()), key=str)
+    assert got == sorted([r for r in rows if r[:2] not in ((1, 1), (1, 2))], key=str)
+    assert {f for f in old if "01-01" not in f and "01-02" not in f} <= files(path)
+    now = files(path)
+    assert prune() == [] and files(path) == now

@@ -17,6 +17,8 @@ range because the range is a function of the leading ordering value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,16 +76,28 @@ def running_max_by_key(df: DataFrame, key: str, order: list[str], value: str, ra
     not change with repeats); the range maxima are then a partial aggregate
     over it.
     """
+    return _running(F.max, df, key, order, value, ranges, out, df if with_copies is None else with_copies)
+
+
+def running_sum_by_key(df: DataFrame, key: str, order: list[str], value: str, ranges: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one in ``order``.
+
+    ``order`` must not tie within a key, and ``ranges`` must not decrease along it.
+    """
+    return _running(F.sum, df, key, order, value, ranges, out, df)
+
+
+def _running(combine: Callable[[str], Column], df: DataFrame, key: str, order: list[str], value: str, ranges: Column,
+             out: str, summary: DataFrame) -> DataFrame:
     ranged = df.withColumn(_RANGE, ranges)
-    summary = ranged if with_copies is None else with_copies.withColumn(_RANGE, ranges)
-    per_range = summary.groupBy(key, _RANGE).agg(F.max(value).alias("_range_max"))
+    per_range = summary.withColumn(_RANGE, ranges).groupBy(key, _RANGE).agg(combine(value).alias("_of_range"))
     # One extra row per (key, range) that sorts before the range's rows and
-    # carries the greatest value of the key's earlier ranges.
+    # carries what the key's earlier ranges come to.
     before = Window.partitionBy(key).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_range.select(key, _RANGE, F.max("_range_max").over(before).alias(value),
+    carry = per_range.select(key, _RANGE, combine("_of_range").over(before).alias(value),
                              F.lit(True).alias(_CARRY))
     rows = ranged.withColumn(_CARRY, F.lit(False)).unionByName(carry, allowMissingColumns=True)
     w = (Window.partitionBy(key, _RANGE).orderBy(F.col(_CARRY).desc(), *order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.withColumn(out, F.max(value).over(w))
+    return (rows.withColumn(out, combine(value).over(w))
             .where(~F.col(_CARRY)).select(*df.columns, out))

@@ -85,6 +85,31 @@ def purge_keys(spark: SparkSession, lake: str, schema: T.StructType, key: str, g
     return days
 
 
+def prune_superseded(spark: SparkSession, lake: str, schema: T.StructType, key: str, version: str, cursor: str,
+                     cutoff: dt.datetime) -> list[dt.date]:
+    """Of each key's rows with a ``cursor`` before ``cutoff``, keep only the newest version, once; return the days rewritten.
+
+    The state as of any instant from ``cutoff`` on stays the same. Rows at or
+    after it all stay, as do rows without a key or version. Only the three named
+    columns are read to find the days that lose rows, so a second run finds none.
+    """
+    finish_rewrites(spark, lake)
+    rows = read_lake(spark, lake, schema)
+    columns, before = rows.columns, (F.col("extract_date") <= F.lit(cutoff.date())) & (F.col(cursor) < F.lit(cutoff).cast("timestamp_ntz"))
+    versions = rows.where(before & F.col(key).isNotNull() & F.col(version).isNotNull())
+    newest = versions.groupBy(key).agg(F.max(version).alias("_newest"))
+    copies = versions.groupBy(key, version, "extract_date").agg(F.count("*").alias("_copies"))
+    losing = copies.join(newest, key).where((F.col(version) < F.col("_newest")) | (F.col("_copies") > 1))
+    days = sorted(as_date(r[0]) for r in losing.select("extract_date").distinct().collect())
+    if days:
+        touched = rows.where(F.col("extract_date").isin(days))
+        comparable = F.coalesce(before & F.col(key).isNotNull() & F.col(version).isNotNull(), F.lit(False))
+        last = touched.where(comparable).join(newest, key).where(F.col(version) == F.col("_newest"))
+        kept = last.dropDuplicates([key, version, "extract_date"]).select(columns).union(touched.where(~comparable))
+        rewrite_days(kept.hint("rebalance", "extract_date"), lake, days)
+    return days
+
+
 def compact_lake(spark: SparkSession, lake: str, schema: T.StructType, file_bytes: int = 128 << 20) -> DataFrame:
     """Merge the files of each day into as few as hold ``file_bytes`` each.
 

@@ -369,3 +369,32 @@ last AS (
   FROM work_orders o JOIN calls USING (customer_id) WHERE call_started_at <= created_at GROUP BY o.order_id)
 SELECT order_id, o.customer_id, c.id AS call_id, c.t AS call_started_at, calls.agent_id
 FROM work_orders o LEFT JOIN last USING (order_id) LEFT JOIN calls ON calls.call_id = c.id"""
+
+
+CUSTOMER_JOURNEYS = """
+WITH contacts AS (
+  SELECT customer_id, created_at AS t, 'call' AS kind FROM (
+    SELECT * FROM call_logs QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY revision DESC) = 1)
+  UNION ALL SELECT customer_id, created_at, 'order' FROM (SELECT DISTINCT order_id, customer_id, created_at FROM work_orders)
+  UNION ALL SELECT customer_id, opened_at, 'case' FROM (
+    SELECT * FROM case_updates QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY update_seq DESC) = 1)),
+gaps AS (
+  SELECT *, coalesce(t > lag(t) OVER (PARTITION BY customer_id ORDER BY t) + INTERVAL 168 HOUR, true) AS new
+  FROM contacts WHERE customer_id IS NOT NULL AND t IS NOT NULL),
+numbered AS (
+  SELECT *, (sum(new::INTEGER) OVER (PARTITION BY customer_id ORDER BY t))::INTEGER AS journey_no FROM gaps)
+SELECT customer_id, journey_no, min(t) AS started_at, max(t) AS ended_at, count(*) FILTER (kind = 'call') AS calls,
+       count(*) FILTER (kind = 'order') AS orders, count(*) FILTER (kind = 'case') AS cases
+FROM numbered GROUP BY customer_id, journey_no"""
+
+
+PEAK_CONCURRENT_CALLS = """
+WITH calls AS (
+  SELECT lower(trim(queue_name)) AS queue, created_at AS a,
+         created_at + to_seconds(greatest(coalesce(wait_sec, 0), 0)::BIGINT + greatest(coalesce(duration_sec, 0), 0)) AS b
+  FROM (SELECT * FROM call_logs QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY revision DESC) = 1)),
+busy AS (SELECT * FROM calls WHERE b > a),
+loads AS (
+  SELECT x.queue, x.a, count(*) AS load FROM (SELECT DISTINCT queue, a FROM busy) x
+  JOIN busy y ON y.queue IS NOT DISTINCT FROM x.queue AND y.a <= x.a AND y.b > x.a GROUP BY ALL)
+SELECT a::DATE AS call_date, queue, max(load) AS peak_calls, arg_min(a, (-load, a)) AS peak_at FROM loads GROUP BY ALL"""

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import audit, drift, history, sinks, slices, watermarks
+from tidemark.operators import audit, contacts, drift, history, sinks, slices, watermarks
 from tidemark.plans import extract
 from tidemark.sources import config as cfg
 from tidemark.sources import jdbc, ranges
@@ -510,3 +510,24 @@ def order_last_call(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = t.table("work_orders").select("order_id", "customer_id", "created_at")
     linked = history.last_before(orders, calls, "customer_id", "created_at", "call_started_at", ["call_id", "agent_id"])
     return linked.select("order_id", "customer_id", "call_id", "call_started_at", "agent_id")
+
+
+def customer_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's calls, orders and cases, grouped into journeys that end after a week without contact."""
+    t = _tables(spark, tables_dir)
+    calls = history.latest_per_key(t.table("call_logs").select("call_id", "revision", "customer_id", "created_at"), "call_id", "revision")
+    cases = history.latest_per_key(t.table("case_updates").select("case_id", "update_seq", "customer_id", "opened_at"), "case_id", "update_seq")
+    orders = t.table("work_orders").select("order_id", "customer_id", "created_at").distinct()
+    found = [rows.select(F.col("customer_id").cast("long"), F.col(start).cast("timestamp_ntz").alias("start"), F.lit(kind).alias("kind"))
+             for rows, start, kind in ((calls, "created_at", "call"), (orders, "created_at", "order"), (cases, "opened_at", "case"))]
+    return contacts.journeys(found[0].union(found[1]).union(found[2]), "customer_id", "start", "kind",
+                             {"call": "calls", "order": "orders", "case": "cases"})
+
+
+def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most simultaneous calls of every queue and day, to size phone lines and staff."""
+    calls = _tables(spark, tables_dir).table("call_logs").select("call_id", "revision", "queue_name", "created_at", "wait_sec", "duration_sec")
+    seconds = sum(F.greatest(F.coalesce(F.col(c).cast("long"), F.lit(0)), F.lit(0)) for c in ("wait_sec", "duration_sec"))
+    timed = history.latest_per_key(calls, "call_id", "revision").select(
+        contacts.tidy("queue_name").alias("queue"), "created_at", F.timestamp_add("SECOND", seconds, F.col("created_at")).alias("ended_at"))
+    return contacts.peak_load(timed, "queue", "created_at", "ended_at")
