@@ -67,13 +67,13 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in components.connect(links).collect()} == {(i, 0) for i in range(41)} | {(80, 80), (90, 80)}
 
 
-@pytest.mark.parametrize("most_windows", [300_000, 40])
-def test_passages_equal_a_plain_search(spark, odd_rows, most_windows):
-    items = [(1, " ".join(odd_rows[20][1].split()[5:40])), (2, "ONE!"), (3, None), (4, "..."), (1, "日本 語")]
+@pytest.mark.parametrize("most_buckets", [1 << 24, 8])
+def test_passages_equal_a_plain_search(spark, odd_rows, most_buckets):
+    items = [(8, " ".join(odd_rows[5][1].split()[-7:])), (9, " ".join(odd_rows[5][1].split()[90:102])), (1, " ".join(odd_rows[20][1].split()[5:40])), (2, "ONE!"), (3, None), (4, "..."), (1, "日本 語")]
     windows = [(i, w[k : k + 10]) for i, t in items for w in [(t or "").lower().strip("!.").split()] if w
                for k in range(max(len(w) - 10, 0) + 1)]
     found = decontamination.find_passages(documents(spark, odd_rows), spark.createDataFrame(items, "item_id long, text string"),
-                                          most_windows=most_windows)
+                                          most_buckets=most_buckets)
     got = sorted((r.document.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.collect())
     want = []
     for doc_id, text, *_ in odd_rows:
