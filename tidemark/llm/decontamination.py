@@ -33,7 +33,6 @@ from tidemark.llm.common import portions, saved, table, text_batches
 from tidemark.llm.shingles import WordHasher, hashed_counts, shingles
 
 SHINGLE = 5
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 
 
 def text_key() -> Column:
@@ -54,6 +53,13 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     return items.select(item.alias("item"), F.explode(cut("text")).alias("words")).distinct()
 
 
+@F.pandas_udf(T.LongType())
+def _word_count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    of = WordHasher(alphanumeric=True)
+    for texts in batches:
+        yield pd.Series(np.concatenate([of.words(part)[2] for part in portions(texts)]))
+
+
 def shared_stretches(words: np.ndarray, doc: np.ndarray, known: np.ndarray, runs: dict[int, int]) -> list[tuple[int, int]]:
     """Where (start, end) shingles marked in ``known`` follow each other often enough, never beyond a document.
 
@@ -115,7 +121,6 @@ def _hits(docs: DataFrame, items: DataFrame, windows: DataFrame, window: int, mo
     of = WordHasher(alphanumeric=True)
     known = hashed_counts(items, lambda texts: [shingles(w, min(SHINGLE, len(w))) if len(w) else w for w in of(texts)], buckets) > 0
 
-    text_batches(docs.sparkSession)
     found = docs.select(text_key().alias("key"), _stretches(known, runs)("text").alias("s")).where(F.size("s") > 0)
     found = found.groupBy("key").agg(F.first("s").alias("s")).select("key", F.explode("s").alias("s"))
     stretches = saved(found.select("key", "s.at", "s.words"), "stretches")
@@ -144,13 +149,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_buck
     ``most_buckets`` bounds the bit table that picks stretches of documents; a
     benchmark too large for it lets more stretches through to the join.
     """
-    documents = docs.select(F.struct("*").alias("document"), text_key().alias("key"), F.regexp_count("text", F.lit(WORD)).alias("n"))
-    n_words = F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_words")
+    text_batches(docs.sparkSession)
+    documents = docs.select(F.struct("*").alias("document"), text_key().alias("key"), _word_count("text").alias("n_words"))
     nothing = F.array().cast("array<int>"), F.array().cast("array<string>")
     of_items = saved(item_windows(items, window), "item-windows")
     windows = saved(of_items.select("words").distinct().withColumn("window", F.monotonically_increasing_id()), "windows")
     if windows.isEmpty():
-        return documents.select("document", n_words, F.lit(0).cast("long").alias("n_hit"), nothing[0].alias("spans"), nothing[1].alias("items"))
+        return documents.select("document", "n_words", F.lit(0).cast("long").alias("n_hit"), nothing[0].alias("spans"), nothing[1].alias("items"))
     hits = _hits(docs.select("text"), items, windows, window, most_buckets)
 
     in_order = Window.partitionBy("key").orderBy("begin")
@@ -163,7 +168,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_buck
     names = names.groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items"))
     found = saved(spans.join(names, "key"), "texts-with-passages")
     return documents.join(found, "key", "left").select(
-        "document", n_words, F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        "document", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("spans", nothing[0]).alias("spans"), F.coalesce("items", nothing[1]).alias("items"))
 
 
