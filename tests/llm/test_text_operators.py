@@ -214,6 +214,26 @@ def test_quality_prefers_prose_to_junk():
     assert np.isfinite(model.score(np.array([quality.measures(None)]), 0.3)).all()
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice(WORDS + ["##"] * (i % 40 == 0) * 40) for _ in range(rng.randint(3, 12)))) for i in range(5000)]
+    good = np.array([i % 40 != 0 or i % 400 == 0 for i in range(5000)])  # some poor-looking texts are good
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
+    model = quality.fit_model(documents(spark, rows), labels)
+    x = np.array([quality.measures(text) for _, text in rows])
+    z, utility = np.clip((x - model.centre) / model.scale, -8, 8), model.utility(x)
+    upset = 1 / (1 + np.exp(utility[good][:, None] - utility[~good]))  # all pairs, one by one
+    slope = (upset.sum(axis=0) @ z[~good] - upset.sum(axis=1) @ z[good]) / upset.size + 1e-4 * model.weights
+    assert np.abs(slope).max() < 1e-4
+    assert model.cut == np.sort(utility)[(~good).sum() - 1 :][:2].mean()
+
+
+def test_value_at_a_rank(spark):
+    values = [0.1, 0.1, 0.1, -5.0, 7e9, 7e9 + 1, 0.1 + 1e-16, 0.1 + 1e-15, 3.0]
+    table = spark.createDataFrame([(v,) for v in values], "value double")
+    assert [quality.value_at(table, i) for i in range(len(values))] == sorted(values)
+
+
 def test_language_backs_off_to_character_n_grams():
     model = language.fit(["the thing then this thick", "der die das dass dann"] * 5, ["en", "de"] * 5)
     votes = language.WordVotes(model)

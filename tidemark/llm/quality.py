@@ -3,8 +3,8 @@
 Each pair says that one document is better than another. A document's score is
 linear in simple measures of its text, and the chance that ``a`` beats ``b`` is
 ``sigmoid(score(a) - score(b))``; the weights are fitted by logistic loss on the
-differences of the measures. A quantile of the scores then separates good from
-poor documents.
+differences of the measures, over all pairs of a good and a poor document. A
+quantile of the scores then separates good from poor documents.
 
 Null and empty texts have all measures at 0 and get the score that follows.
 """
@@ -12,21 +12,26 @@ Null and empty texts have all measures at 0 and get the score that follows.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import class_sample, in_fold, sampled_texts, table
+from tidemark.llm.common import in_fold, saved, table, text_batches
 
 MARKS = bytes(range(0x21, 0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x7F))
 MEASURES = 12
 PROSE_MARKS = b".,;:'\"-()?"
 ODD_MARKS = bytes(m for m in MARKS if m not in PROSE_MARKS)
 UPPER, DIGITS = bytes(range(0x41, 0x5B)), b"0123456789"
+RANGE = 1 / 16  # of utility; inside it the chance to win a pair changes by less than 0.016
+ROW, COLUMN = np.triu_indices(MEASURES + 1)
 
 
 def measures(text: str | None) -> list[float]:
@@ -58,8 +63,11 @@ class QualityModel:
     cut: float
     steepness: float
 
+    def standard(self, x: np.ndarray) -> np.ndarray:
+        return np.clip((x - self.centre) / self.scale, -8, 8)
+
     def utility(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.centre) / self.scale, -8, 8) @ self.weights
+        return (self.standard(x) * self.weights).sum(axis=1)
 
     def score(self, x: np.ndarray, at_cut: float) -> np.ndarray:
         """0 to 1, with ``at_cut`` at the quantile that separates good from poor."""
@@ -67,42 +75,152 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, poor_share: float, pairs: int = 60_000, rounds: int = 400,
-        rate: float = 0.5, decay: float = 1e-4) -> QualityModel:
-    """Fit on ``pairs`` random pairs of a good and a poor document.
+def _indifferent(good: bool) -> QualityModel:
+    """With one label only there is nothing to prefer: every document is like the ones seen."""
+    return QualityModel(np.zeros(MEASURES), np.ones(MEASURES), np.zeros(MEASURES), -30.0 if good else 30.0, 1.0)
+
+
+def _unfitted(means: np.ndarray, variances: np.ndarray) -> QualityModel:
+    """From the means and variances of good and of poor documents, which count alike, as they do in pairs."""
+    centre, scale = means.mean(axis=0), np.sqrt(variances.mean(axis=0) + means.var(axis=0)) + 1e-6
+    return QualityModel(np.round(centre, 9), np.round(scale, 9), np.zeros(MEASURES), 0.0, 1.0)
+
+
+def _range_sums(model: QualityModel, x: np.ndarray, good: np.ndarray) -> pd.DataFrame:
+    """For each label and narrow range of utility: the sums, over its documents, of the products of two measures.
+
+    The first measure is a constant 1, so the sums hold the number of documents and their plain sums too.
+    """
+    z = np.column_stack([np.ones(len(x)), model.standard(x)])
+    ranges = np.floor(model.utility(x) / RANGE)
+    products = pd.DataFrame(z[:, ROW] * z[:, COLUMN])
+    return products.groupby([pd.Series(good, name="good"), pd.Series(ranges, name="range")]).sum()
+
+
+def _all_pairs(sums: pd.DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean logistic loss over all pairs of a good and a poor document, with its first and second derivatives.
+
+    Documents of a range meet those of another together, at their mean utilities;
+    the slope also follows how their measures vary with utility inside the range.
+    """
+    w, sides = np.append(0.0, weights), []
+    for label in (True, False):
+        part = sums.loc[label].to_numpy()
+        products = np.empty((len(part), MEASURES + 1, MEASURES + 1))
+        products[:, ROW, COLUMN] = products[:, COLUMN, ROW] = part
+        total = products[:, 0]
+        utility = total @ w / total[:, 0]
+        sides.append((products, total, total[:, 0], utility, products @ w - total * utility[:, None]))
+    goods, (poor, poor_total, n_poor, low, poor_drift) = sides
+    loss, slope, curve = 0.0, np.zeros(MEASURES + 1), np.zeros((MEASURES + 1, MEASURES + 1))
+    for at in range(0, len(goods[0]), 500):  # bounds the memory for pairs of ranges
+        good, good_total, n_good, high, good_drift = (g[at : at + 500] for g in goods)
+        gap = high[:, None] - low
+        upset = np.exp(-np.logaddexp(0, gap))  # the chance that the poor document wins
+        bend = upset * (1 - upset)
+        loss += n_good @ np.logaddexp(0, -gap) @ n_poor
+        slope += n_good @ upset @ poor_total - upset @ n_poor @ good_total
+        slope += bend @ n_poor @ good_drift + n_good @ bend @ poor_drift
+        cross = good_total.T @ bend @ poor_total
+        curve += np.tensordot(bend @ n_poor, good, 1) + np.tensordot(n_good @ bend, poor, 1) - cross - cross.T
+    pairs = goods[2].sum() * n_poor.sum()
+    return float(loss / pairs), slope[1:] / pairs, curve[1:, 1:] / pairs
+
+
+def _fit_weights(model: QualityModel, sums: Callable[[QualityModel], pd.DataFrame], decay: float, rounds: int = 100) -> None:
+    """Set the weights by Newton's method; a step that makes the loss worse is halved.
+
+    Weights are rounded, so that the order in which sums were added up does not show.
+    """
+    best, step, lowest = model.weights, np.zeros(MEASURES), np.inf
+    for _ in range(rounds):
+        loss, slope, curve = _all_pairs(sums(model), model.weights)
+        loss += decay / 2 * model.weights @ model.weights
+        if loss > lowest * 1.01:
+            step = step / 2
+        else:
+            best, lowest, slope = model.weights, loss, slope + decay * model.weights
+            step = -np.linalg.solve(curve + decay * np.eye(MEASURES), slope)
+            if -slope @ step < 1e-9:
+                break
+        model.weights = np.round(best + step, 9)
+    model.weights = best
+
+
+def fit(x: np.ndarray, good: np.ndarray, poor_share: float, decay: float = 1e-4) -> QualityModel:
+    """Fit on all pairs of a good and a poor document whose measures are in memory; ``fit_model`` does so for tables.
 
     ``poor_share`` is the share of poor documents among all labelled ones. The
     cut is the quantile of the scores, each label weighted by its true share,
     below which that share of the documents lies.
     """
-    width = x.shape[1]
-    if not len(good) or good.all() or not good.any():  # nothing to prefer: every document is like the ones seen
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -30.0 if len(good) == 0 or good.all() else 30.0, 1.0)
-    model = QualityModel(x.mean(axis=0), x.std(axis=0) + 1e-6, np.zeros(width), 0.0, 1.0)
-    z = np.clip((x - model.centre) / model.scale, -8, 8)
-    rng = np.random.default_rng(0)
-    better, worse = rng.choice(np.flatnonzero(good), pairs), rng.choice(np.flatnonzero(~good), pairs)
-    gap = z[better] - z[worse]
-    w, seen = np.zeros(width), np.full(width, 1e-9)
-    for _ in range(rounds):
-        step = -gap.T @ (1 / (1 + np.exp(np.clip(gap @ w, -30, 30)))) / pairs + decay * w
-        seen += step**2
-        w -= rate * step / np.sqrt(seen)
-    utility = z @ w
+    if good.all() or not good.any():
+        return _indifferent(bool(good.all()))
+    sides = x[good], x[~good]
+    model = _unfitted(np.array([s.mean(axis=0) for s in sides]), np.array([s.var(axis=0) for s in sides]))
+    _fit_weights(model, lambda m: _range_sums(m, x, good), decay)
+    utility = model.utility(x)
     share = np.where(good, (1 - poor_share) / good.sum(), poor_share / (~good).sum())
     order = np.argsort(utility, kind="stable")
     at = min(int(np.searchsorted(np.cumsum(share[order]), poor_share)), len(order) - 2)
-    model.weights, model.cut = w, float(utility[order[at : at + 2]].mean())
+    model.cut = float(utility[order[at : at + 2]].mean())
+    return model
+
+
+def fit_model(docs: DataFrame, labels: DataFrame, decay: float = 1e-4) -> QualityModel:
+    """Learn from every document that has a label (``doc_id``, ``quality`` 0 or 1), by all pairs of a good and a poor one.
+
+    Each id counts once, with its largest label and, should its texts differ,
+    the smallest measures. As many documents lie below the cut as are poor.
+    """
+    text_batches(docs.sparkSession)
+    labelled = labels.where("quality is not null").groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
+    measured = docs.select("doc_id", measure("text").alias("x")).join(labelled, "doc_id")  # texts are not shuffled
+    rows = saved(measured.groupBy("doc_id", "good").agg(F.min("x").alias("x")).select("good", "x"), "quality-measures")
+    each = [F.col("x")[i] for i in range(MEASURES)]
+    sides = rows.groupBy("good").agg(F.count("*").alias("n"), F.array(*map(F.avg, each)).alias("means"),
+                                     F.array(*map(F.var_pop, each)).alias("variances")).orderBy("good").collect()
+    if len(sides) < 2:
+        return _indifferent(not sides or sides[0].good)
+    model = _unfitted(np.array([s.means for s in sides]), np.array([s.variances for s in sides]))
+    _fit_weights(model, lambda m: _table_sums(m, rows), decay)
+    utility = F.pandas_udf(lambda x: pd.Series(model.utility(np.array(x.tolist()).reshape(-1, MEASURES))), "double")
+    utilities, poor = saved(rows.select(utility("x").alias("value")), "quality-utilities"), sides[0].n
+    model.cut = (value_at(utilities, poor - 1) + value_at(utilities, poor)) / 2
     return model
 
 
-def fit_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> QualityModel:
-    """Learn from a hash sample of about ``per_class`` documents of each label (``doc_id``, ``quality`` 0 or 1)."""
-    share = labels.where(F.col("quality").isNotNull()).agg(F.avg((F.col("quality") <= 0).cast("double"))).first()[0]
-    rows = sampled_texts(docs, class_sample(labels, "quality", per_class))
-    rows = rows.select("doc_id", "quality", measure("text").alias("x")).orderBy("doc_id").toPandas()
-    x = np.array(rows["x"].tolist(), float).reshape(-1, MEASURES)
-    return fit(x, rows["quality"].to_numpy(bool), share or 0.0)
+def _table_sums(model: QualityModel, rows: DataFrame) -> pd.DataFrame:
+    """``_range_sums`` over a table of ``good`` and ``x``: each task adds up its documents, then Spark adds up the tasks."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for batch in batches:
+            part = _range_sums(model, np.array(batch["x"].tolist()).reshape(-1, MEASURES), batch["good"].to_numpy(bool))
+            total = part if total is None else pd.concat([total, part]).groupby(level=["good", "range"]).sum()
+        if total is not None:
+            yield total.index.to_frame().assign(sums=total.to_numpy().tolist())
+
+    parts = rows.mapInPandas(add_up, "good boolean, range double, sums array<double>")
+    added = vector_to_array(Summarizer.sum(array_to_vector("sums")))
+    found = parts.groupBy("good", "range").agg(added.alias("sums")).toPandas().set_index(["good", "range"]).sort_index()
+    return pd.DataFrame(found["sums"].tolist(), found.index)
+
+
+def value_at(values: DataFrame, rank: int) -> float:
+    """The ``value`` that has ``rank`` others before it in ascending order, found by counting in ever narrower ranges."""
+    value = F.col("value")
+    low, high = values.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        part = F.floor((value - low) / (high - low) * 1000).alias("part")
+        parts = values.where(value.between(low, high)).groupBy(part).agg(
+            F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")).orderBy("part").collect()
+        for found in parts:
+            if rank < found.n:
+                break
+            rank -= found.n
+        low, high = found.low, found.high
+    return low
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
